@@ -222,3 +222,78 @@ def failed_loads(loads: DataFrame) -> DataFrame:
 
 def failed_model_loads(spark: SparkSession, root: str) -> DataFrame:
     return failed_loads(Tables(spark, root).model_loads)
+
+
+# Reference SQL of the reports above, over the tables registered as views
+# under their own names; tests compare each job with it.
+
+INFERENCE_METRICS_SQL = """
+WITH c AS (
+  SELECT model_id, device,
+         count(*) AS n_calls,
+         count(*) FILTER (WHERE status = 'error') AS n_failed,
+         coalesce(sum(n_items) FILTER (WHERE status = 'ok'), 0) AS n_items,
+         count(*) FILTER (WHERE status = 'ok') AS n_ok,
+         sum(latency_ms) FILTER (WHERE status = 'ok' AND latency_ms IS NOT NULL) AS total_ms,
+         max(latency_ms) FILTER (WHERE status = 'ok' AND latency_ms IS NOT NULL) AS max_ms,
+         sum(n_items) FILTER (WHERE status = 'ok' AND latency_ms IS NOT NULL) AS timed_items
+  FROM inference_calls GROUP BY model_id, device),
+l AS (
+  SELECT model_id, device, avg(load_time_s) AS mean_load_s
+  FROM model_loads WHERE loaded AND load_time_s IS NOT NULL GROUP BY model_id, device)
+SELECT c.model_id, c.device, c.n_calls, c.n_failed, CAST(c.n_items AS BIGINT) AS n_items,
+       CASE WHEN c.n_ok <> 0 THEN c.n_items / c.n_ok END AS items_per_call,
+       c.total_ms, c.max_ms,
+       CASE WHEN c.timed_items <> 0 THEN c.total_ms / c.timed_items END AS per_item_ms,
+       l.mean_load_s
+FROM c LEFT JOIN l USING (model_id, device)
+"""
+
+INFERENCE_ERROR_SUMMARY_SQL = """
+WITH f AS (
+  SELECT model_id, worker_id, error, count(*) AS n_calls, sum(n_items) AS n_items,
+         min(started_at) AS first_at, max(started_at) AS last_at
+  FROM inference_calls WHERE status = 'error' GROUP BY model_id, worker_id, error),
+a AS (SELECT model_id, worker_id, count(*) AS n_all FROM inference_calls GROUP BY model_id, worker_id)
+SELECT f.model_id, f.worker_id, f.error, f.n_calls, CAST(f.n_items AS BIGINT) AS n_items,
+       f.first_at, f.last_at, f.n_calls / a.n_all AS share_failed
+FROM f JOIN a USING (model_id, worker_id)
+"""
+
+WORKER_THROUGHPUT_HOURLY_SQL = """
+SELECT worker_id, device,
+       to_timestamp(floor(epoch(started_at) / 3600) * 3600) AS hour,
+       count(*) AS n_calls,
+       count(*) FILTER (WHERE status = 'error') AS n_failed,
+       CAST(coalesce(sum(n_items) FILTER (WHERE status = 'ok'), 0) AS BIGINT) AS n_items,
+       sum(latency_ms) FILTER (WHERE status = 'ok' AND latency_ms IS NOT NULL) AS busy_ms,
+       CASE WHEN sum(latency_ms) FILTER (WHERE status = 'ok' AND latency_ms IS NOT NULL) <> 0
+            THEN 1000.0 * sum(n_items) FILTER (WHERE status = 'ok' AND latency_ms IS NOT NULL)
+                 / sum(latency_ms) FILTER (WHERE status = 'ok' AND latency_ms IS NOT NULL) END AS items_per_s
+FROM inference_calls
+GROUP BY 1, 2, 3
+"""
+
+WORKER_MODEL_STATUS_SQL = """
+SELECT worker_id, model_id,
+       arg_max(loaded, (requested_at, load_id)) AS loaded,
+       arg_max(device, (requested_at, load_id)) AS device,
+       arg_max(load_time_s, (requested_at, load_id)) AS load_time_s,
+       arg_max(error, (requested_at, load_id)) AS error,
+       count(*) AS n_attempts,
+       count(*) FILTER (WHERE NOT loaded) AS n_failed,
+       max(requested_at) FILTER (WHERE loaded) AS last_ok_at
+FROM model_loads GROUP BY worker_id, model_id
+"""
+
+FAILED_MODEL_LOADS_SQL = """
+SELECT f.load_id, f.worker_id, f.model_id, f.requested_at, f.error,
+       min(s.requested_at) AS recovered_at,
+       epoch(min(s.requested_at)) - epoch(f.requested_at) AS recovery_s
+FROM model_loads f
+LEFT JOIN model_loads s
+  ON s.worker_id = f.worker_id AND s.model_id = f.model_id AND s.loaded
+ AND s.requested_at > f.requested_at
+WHERE NOT f.loaded
+GROUP BY f.load_id, f.worker_id, f.model_id, f.requested_at, f.error
+"""

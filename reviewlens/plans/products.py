@@ -375,3 +375,48 @@ def duplicate_upload_files(spark: SparkSession, root: str) -> DataFrame:
         (F.col("file_id") == F.col("_first.file_id")).alias("is_original"),
         "n_copies",
     )
+
+
+# Reference SQL of the reports above that need no scoring, over the tables
+# registered as views under their own names; tests compare each job with it.
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (
+  SELECT DISTINCT review_id, submitted_at, ingested_at FROM product_reviews
+  WHERE submitted_at IS NOT NULL)
+SELECT CAST(to_timestamp(floor(epoch(ingested_at) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch(ingested_at) - epoch(submitted_at) > 86400) AS n_late,
+       CAST(max(floor(epoch(ingested_at)) - floor(epoch(submitted_at))) AS BIGINT) AS max_lag_s
+FROM r GROUP BY 1
+"""
+
+REDELIVERED_REVIEWS_SQL = """
+SELECT review_id, count(*) AS copies,
+       count(DISTINCT (product_id, rating, review_text, lang, submitted_at, ingested_at, source_file)) = 1 AS identical
+FROM product_reviews GROUP BY review_id HAVING count(*) > 1
+"""
+
+ORPHAN_PRODUCT_REVIEWS_SQL = """
+SELECT r.review_id, r.product_id,
+       CASE WHEN r.product_id IS NULL THEN 'null_product' ELSE 'unknown_product' END AS reason,
+       n.product_id AS near_match
+FROM product_reviews r
+LEFT JOIN products n ON r.product_id IS NOT NULL AND n.product_id = upper(trim(r.product_id, ' '))
+WHERE r.product_id IS NULL OR r.product_id NOT IN (SELECT product_id FROM products)
+"""
+
+HOT_PRODUCTS_SQL = """
+WITH c AS (SELECT product_id, count(*) AS est FROM product_reviews
+           WHERE product_id IS NOT NULL GROUP BY product_id),
+t AS (SELECT sum(est) AS n_total FROM c)
+SELECT product_id, est, CAST(n_total AS BIGINT) AS n_total FROM c, t WHERE est >= 0.01 * n_total
+"""
+
+DUPLICATE_UPLOAD_FILES_SQL = """
+WITH g AS (
+  SELECT body, arg_min(file_id, (landed_at, file_id)) AS original_id, count(*) AS n_copies
+  FROM review_files GROUP BY body HAVING count(*) > 1)
+SELECT f.file_id, f.path, g.original_id, f.file_id = g.original_id AS is_original, g.n_copies
+FROM review_files f JOIN g USING (body)
+"""

@@ -193,3 +193,11 @@ def request_log_lines(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "received_at", F.lit("POST").alias("method"), F.col("route").alias("path"), "status",
         F.round(F.coalesce(ms, F.lit(0.0)), 1).alias("ms"),
     )
+
+
+# Reference SQL of the de-duplicated request table, over the tables
+# registered as views under their own names; tests compare the job with it.
+
+REQUEST_DEDUP_SQL = """
+SELECT DISTINCT request_id, route, client_id, received_at, body FROM api_requests
+"""

@@ -290,3 +290,19 @@ def token_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
         F.col("_q")[2].cast("int").alias("p99"),
         "max_tokens",
     )
+
+
+# Reference SQL of the cleaning counts, over the tables registered as views
+# under their own names; tests compare the job with it.
+
+CLEAN_ROW_COUNT_SQL = """
+SELECT count(*) AS n_input,
+       count(review_text) AS n_after_null,
+       count(*) FILTER (WHERE review_text IS NOT NULL AND length(trim(review_text, ' ')) > 0) AS n_after_blank
+FROM product_reviews
+"""
+
+DROP_NULL_TEXT_SQL = """
+SELECT review_id, product_id, rating, review_text, lang, submitted_at, ingested_at, source_file
+FROM product_reviews WHERE review_text IS NOT NULL
+"""
