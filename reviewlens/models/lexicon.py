@@ -26,6 +26,11 @@ from reviewlens.models.spec import ModelSpec
 _PY_TOKEN = regex.compile(TOKEN_PATTERN)
 
 
+# Most distinct weight values for which a lexicon is looked up by set
+# membership; a lexicon with more distinct weights uses the literal map.
+MAX_WEIGHT_GROUPS = 64
+
+
 def weights_map(spec: ModelSpec) -> Column:
     """The lexicon as a literal ``map<string,int>``; constant-folded by Catalyst."""
     spec.require_kind("lexicon")
@@ -38,6 +43,51 @@ def weights_map(spec: ModelSpec) -> Column:
     )
 
 
+def weight_groups(spec: ModelSpec) -> dict[int, list[str]]:
+    """Lexicon tokens grouped by their weight, zero weights left out."""
+    groups: dict[int, list[str]] = {}
+    for k in sorted(spec.weights):
+        w = int(spec.weights[k])
+        if w != 0:
+            groups.setdefault(w, []).append(k)
+    return groups
+
+
+def weight_of(tok: Column, spec: ModelSpec) -> Column:
+    """Weight of one token, 0 when it is not in the lexicon.
+
+    A literal map is searched key by key, so each token is instead tested for
+    membership in one set per distinct weight.  Catalyst turns each ``IN``
+    list into a hash set, which makes a lookup cost a few hash probes
+    whatever the size of the lexicon.
+    """
+    spec.require_kind("lexicon")
+    groups = weight_groups(spec)
+    if not groups:
+        return F.lit(0).cast("bigint")
+    if len(groups) > MAX_WEIGHT_GROUPS:
+        return F.coalesce(F.try_element_at(weights_map(spec), tok), F.lit(0)).cast("bigint")
+    expr = None
+    for w, keys in groups.items():
+        cond = tok.isin(*keys)
+        expr = F.when(cond, F.lit(w)) if expr is None else expr.when(cond, F.lit(w))
+    return expr.otherwise(F.lit(0)).cast("bigint")
+
+
+def in_lexicon(tok: Column, spec: ModelSpec) -> Column:
+    """True when the token is a key of the lexicon (a hash-set probe)."""
+    spec.require_kind("lexicon")
+    keys = sorted(spec.weights)
+    if not keys:
+        return F.lit(False)
+    return tok.isin(*keys)
+
+
+def lexicon_member(spec: ModelSpec):
+    """A one-argument predicate for ``F.filter``: is the token in the lexicon."""
+    return lambda tok: in_lexicon(tok, spec)
+
+
 def kept(toks: Column, spec: ModelSpec) -> Column:
     """The first ``max_length - 2`` tokens."""
     if spec.max_tokens == 0:
@@ -47,12 +97,7 @@ def kept(toks: Column, spec: ModelSpec) -> Column:
 
 def weight_sum(toks: Column, spec: ModelSpec) -> Column:
     """Sum of the lexicon weights over a token array, each occurrence counted."""
-    m = weights_map(spec)
-    return F.aggregate(
-        toks,
-        F.lit(0).cast("bigint"),
-        lambda acc, t: acc + F.coalesce(F.try_element_at(m, t), F.lit(0)).cast("bigint"),
-    )
+    return F.aggregate(toks, F.lit(0).cast("bigint"), lambda acc, t: acc + weight_of(t, spec))
 
 
 def logit(toks: Column, spec: ModelSpec, truncate: bool = True) -> Column:

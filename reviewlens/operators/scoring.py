@@ -26,10 +26,19 @@ def score_table(
 
     Null text gives null label and score; empty text is scored on the bias.
     """
-    s = L.sentiment(text_col, spec)
-    return df.withColumn("_sentiment", s).withColumns(
-        {label_col: F.col("_sentiment.label"), score_col: F.col("_sentiment.score")}
-    ).drop("_sentiment")
+    spec.require_kind("lexicon")
+    # The logit is computed once in its own projection; label and score read it.
+    z = F.when(F.col(text_col).isNotNull(), L.logit(tokens(text_col), spec))
+    return (
+        df.withColumn("_z", z)
+        .withColumns(
+            {
+                label_col: L.label_of(F.col("_z"), spec),
+                score_col: F.when(F.col("_z").isNotNull(), L.score_of(F.col("_z"), spec)),
+            }
+        )
+        .drop("_z")
+    )
 
 
 def token_counts(df: DataFrame, spec: ModelSpec, text_col: str, total_col: str, kept_col: str) -> DataFrame:

@@ -38,7 +38,7 @@ def scored_reviews(spark: SparkSession, root: str, columns: list[str], model_id:
     removing them gives the same rows while the shuffle carries no text.
     """
     t = Tables(spark, root)
-    scored = S.score_table(Q.clean_reviews(t.product_reviews), t.model(model_id))
+    scored = S.score_table(Q.clean_reviews(t.spread("product_reviews")), t.model(model_id))
     keep = ["review_id", *[c for c in columns if c != "review_id"]]
     return (
         scored.select(*keep, normalize_label(F.col("sentiment_label")).alias("label"), "sentiment_score")
@@ -151,7 +151,7 @@ def language_sentiment_split(spark: SparkSession, root: str) -> DataFrame:
     """Per review language: reviews scored, positive share and mean token count."""
     t = Tables(spark, root)
     spec = t.model()
-    scored = S.score_table(Q.clean_reviews(t.product_reviews), spec).select(
+    scored = S.score_table(Q.clean_reviews(t.spread("product_reviews")), spec).select(
         "review_id",
         "lang",
         normalize_label(F.col("sentiment_label")).alias("label"),
@@ -194,7 +194,7 @@ def top_reviews_per_product(spark: SparkSession, root: str, k: int = 3) -> DataF
     product sends ``k`` rows per task, not all of its reviews.
     """
     t = Tables(spark, root)
-    scored = S.score_table(Q.clean_reviews(t.product_reviews), t.model()).where(F.col("product_id").isNotNull())
+    scored = S.score_table(Q.clean_reviews(t.spread("product_reviews")), t.model()).where(F.col("product_id").isNotNull())
     scored = scored.withColumn("label", normalize_label(F.col("sentiment_label")))
     w = Window.partitionBy("product_id", "label").orderBy(F.col("sentiment_score").desc(), F.col("review_id").asc())
     top = (

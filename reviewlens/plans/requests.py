@@ -34,9 +34,7 @@ def dedup_requests(requests: DataFrame) -> DataFrame:
 
 def _answered(spark: SparkSession, root: str, dedup: bool = False, model_id: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    req = t.api_requests
-    if dedup:
-        req = dedup_requests(req)
+    req = dedup_requests(t.api_requests) if dedup else t.spread("api_requests")
     return R.answer_requests(req, t.model(model_id))
 
 

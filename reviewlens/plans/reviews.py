@@ -55,7 +55,7 @@ def empty_text_matrix(spark: SparkSession, root: str) -> DataFrame:
 def score_table(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
     """Raw label and unrounded confidence for every review row."""
     t = Tables(spark, root)
-    return S.score_table(t.product_reviews, t.model(model_id)).select(
+    return S.score_table(t.spread("product_reviews"), t.model(model_id)).select(
         "review_id", "sentiment_label", "sentiment_score"
     )
 
@@ -64,7 +64,7 @@ def truncated_scoring(spark: SparkSession, root: str, model_id: str | None = Non
     """Scores with and without the model's token limit, per review."""
     t = Tables(spark, root)
     spec = t.model(model_id)
-    return S.truncated_scoring(Q.drop_null_text(t.product_reviews), spec).select(
+    return S.truncated_scoring(Q.drop_null_text(t.spread("product_reviews")), spec).select(
         "review_id", "model_id", "n_chars", "n_tokens", "n_kept", "z_kept", "z_full",
         "sentiment_label", "sentiment_score", "full_label", "full_score",
     )
@@ -97,14 +97,14 @@ def top_class(spark: SparkSession, root: str) -> DataFrame:
 def normalize_labels(spark: SparkSession, root: str, model_id: str = "lexicon-sentiment-v2") -> DataFrame:
     """Raw class names of a model and their readable labels, per review."""
     t = Tables(spark, root)
-    scored = S.score_table(t.product_reviews, t.model(model_id), label_col="raw_label", score_col="_score")
+    scored = S.score_table(t.spread("product_reviews"), t.model(model_id), label_col="raw_label", score_col="_score")
     return scored.select("review_id", "raw_label", normalize_label(F.col("raw_label")).alias("label"))
 
 
 def round_scores(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded confidence and its four-decimal form, per review."""
     t = Tables(spark, root)
-    scored = S.score_table(t.product_reviews, t.model(), score_col="score")
+    scored = S.score_table(t.spread("product_reviews"), t.model(), score_col="score")
     return scored.select("review_id", "score", round_score(F.col("score")).alias("score_4"))
 
 
@@ -112,7 +112,7 @@ def model_provenance(spark: SparkSession, root: str, model_id: str | None = None
     """Scores with the id, version, batch size and token limit of the model that ran."""
     t = Tables(spark, root)
     spec = t.model(model_id)
-    return add_provenance(S.score_table(t.product_reviews, spec), spec).select(
+    return add_provenance(S.score_table(t.spread("product_reviews"), spec), spec).select(
         "review_id", "sentiment_label", "sentiment_score", "model_id", "version", "batch_size", "max_length"
     )
 
@@ -125,7 +125,7 @@ def stamp_processed_at_job(spark: SparkSession, root: str, run_ts: dt.datetime |
 def gold_projection_job(spark: SparkSession, root: str, run_ts: dt.datetime | str | None = None) -> DataFrame:
     """Every review row scored, stamped and arranged in the Gold column order."""
     t = Tables(spark, root)
-    scored = S.score_table(t.product_reviews, t.model())
+    scored = S.score_table(t.spread("product_reviews"), t.model())
     return gold_projection(stamp_processed_at(scored, run_ts))
 
 
@@ -155,7 +155,7 @@ def clean_row_count(spark: SparkSession, root: str) -> DataFrame:
 def multi_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Every cleaned review scored by every lexicon model side by side."""
     t = Tables(spark, root)
-    return S.multi_model_scoring(Q.clean_reviews(t.product_reviews), t.lexicon_models()).select(
+    return S.multi_model_scoring(Q.clean_reviews(t.spread("product_reviews")), t.lexicon_models()).select(
         "review_id", "model_id", "version", "raw_label", "label", "score"
     )
 
@@ -169,7 +169,7 @@ def model_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     specs = t.lexicon_models()
-    reviews = Q.clean_reviews(t.product_reviews).select("review_text")
+    reviews = Q.clean_reviews(t.spread("product_reviews")).select("review_text")
     labels = {s.model_id: normalize_label(L.sentiment("review_text", s)["label"]) for s in specs}
     wide = reviews.select(*[v.alias(f"l{i}") for i, v in enumerate(labels.values())])
     ids = list(labels)
@@ -219,11 +219,10 @@ def lexicon_token_hits(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     specs = t.lexicon_models()
     weights = t.lexicon_weights.select("model_id", "token", "weight").distinct()
-    texts = Q.drop_null_text(t.product_reviews).select(tokens("review_text").alias("toks"))
+    texts = Q.drop_null_text(t.spread("product_reviews")).select(tokens("review_text").alias("toks"))
     per_model = []
     for spec in specs:
-        m = L.weights_map(spec)
-        hits = F.filter(L.kept(F.col("toks"), spec), lambda x: F.map_contains_key(m, x))
+        hits = F.filter(L.kept(F.col("toks"), spec), L.lexicon_member(spec))
         per_token = F.transform(
             F.array_distinct(hits),
             lambda tok: F.struct(
@@ -250,7 +249,7 @@ def lexicon_token_hits(spark: SparkSession, root: str) -> DataFrame:
 def score_documents(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
     """Every document of the text corpus scored by the default lexicon model, with token counts."""
     t = Tables(spark, root)
-    return S.score_with_counts(t.documents.select("doc_id", "text"), t.model(model_id), "text").select(
+    return S.score_with_counts(t.spread("documents").select("doc_id", "text"), t.model(model_id), "text").select(
         "doc_id", "sentiment_label", "sentiment_score", "n_tokens", "n_scored"
     )
 

@@ -20,6 +20,21 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """The table, spread over every task slot when its scan yields fewer tasks.
+
+        Scoring costs CPU per row, so a table stored as one or two large
+        row groups would otherwise be scored by one or two tasks.  Only a
+        bare scan is inspected (counting its partitions runs nothing), and a
+        scan that already has a task per slot, as any large table does, is
+        returned unchanged, so no shuffle is added at scale.
+        """
+        df = self.read(name)
+        slots = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            return df.repartition(slots)
+        return df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
