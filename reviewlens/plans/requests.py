@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import normalize_label, round_score
+from reviewlens.functions.text import is_member_blank
 from reviewlens.functions.time import utc_day
 from reviewlens.models import lexicon as L
 from reviewlens.operators import quality as Q
 from reviewlens.operators import requests as R
+from reviewlens.operators import scoring as S
 from reviewlens.plans.tables import Tables
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -199,3 +201,38 @@ def request_log_lines(spark: SparkSession, root: str) -> DataFrame:
 REQUEST_DEDUP_SQL = """
 SELECT DISTINCT request_id, route, client_id, received_at, body FROM api_requests
 """
+
+
+def conversation_batch_requests(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Each conversation's user turns taken as one batch request, validated and summarized.
+
+    The batch rules and the summary only need counts and sums over the
+    members, so every turn is scored on its own row and the conversation is
+    reduced by a partially aggregated group-by; no list of turns is built,
+    however long a conversation is.
+    """
+    t = Tables(spark, root)
+    spec = t.model(model_id)
+    turns = t.spread("conversations").where(F.col("role") == "user").select("conv_id", "text")
+    scored = S.score_table(turns, spec, "text", "_raw_label", "score").withColumn(
+        "label", normalize_label(F.col("_raw_label"))
+    )
+    per_conv = scored.groupBy("conv_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(is_member_blank(F.col("text")) | F.col("text").isNull()).alias("_blank"),
+        F.count_if(F.col("label") == "POSITIVE").alias("_pos"),
+        F.count_if(F.col("label") == "NEGATIVE").alias("_neg"),
+        F.avg("score").alias("_mean"),
+    )
+    reason = F.when(F.col("_n") > Q.MAX_BATCH_TEXTS, F.lit("too_many")).when(F.col("_blank") > 0, F.lit("blank_member"))
+    ok = reason.isNull()
+    return per_conv.select(
+        "conv_id",
+        F.when(ok, F.lit(200)).otherwise(F.lit(422)).alias("status"),
+        reason.alias("reject_reason"),
+        F.when(ok, F.col("_n")).cast("int").alias("n_turns"),
+        F.when(ok, F.col("_pos")).cast("int").alias("n_positive"),
+        F.when(ok, F.col("_neg")).cast("int").alias("n_negative"),
+        F.when(ok, F.col("_mean")).alias("mean_score"),
+    )
+

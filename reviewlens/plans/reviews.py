@@ -142,6 +142,14 @@ def reviews_to_gold(
     return to_gold(t.product_reviews, t.model(model_id), run_ts)
 
 
+def sentiment_struct_udf(spark: SparkSession, root: str, model_id: str | None = None) -> DataFrame:
+    """Every review's sentiment from the vectorised UDF, as a label and 32-bit score struct."""
+    from reviewlens.functions.udf import sentiment
+
+    t = Tables(spark, root)
+    return t.spread("product_reviews").select("review_id", sentiment("review_text", t.model(model_id)).alias("sentiment"))
+
+
 def clean_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows before cleaning, after dropping null text and after dropping blank text, in one scan."""
     text = F.col("review_text")

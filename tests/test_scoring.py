@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+
+import numpy as np
 from types import MappingProxyType
 
 from pyspark.sql import functions as F
@@ -106,3 +108,47 @@ def test_default_model_scores_every_review(spark, small):
         want_label, want_score = L.py_label_score(L.py_logit(L.py_tokens(text), spec), spec)
         assert label == want_label
         assert math.isclose(score, want_score, rel_tol=1e-12)
+
+
+
+def test_vectorised_udf_equals_jvm_scoring(spark, small):
+    from reviewlens.functions.udf import sentiment
+    from reviewlens.plans import reviews
+
+    jvm = {r.review_id: (r.sentiment_label, r.sentiment_score) for r in reviews.score_table(spark, small).collect()}
+    udf = reviews.sentiment_struct_udf(spark, small).collect()
+    assert len(udf) == spark.read.parquet(f"{small}/product_reviews.parquet").count()
+    for r in udf:
+        label, score = jvm[r.review_id]
+        if r.sentiment is None:
+            assert label is None
+        else:
+            assert (r.sentiment.label, r.sentiment.score) == (label, float(np.float32(score)))
+    built = spark.createDataFrame([(t,) for t in TEXTS], "text string")
+    both = S.score_table(built, SPEC, "text").select("sentiment_label", "sentiment_score", sentiment("text", SPEC).alias("s"))
+    for r in both.collect():
+        if r.s is None:
+            assert r.sentiment_label is None
+        else:
+            assert (r.s.label, r.s.score) == (r.sentiment_label, float(np.float32(r.sentiment_score)))
+
+
+def test_conversation_batches_by_brute_force(spark, small):
+    import pandas as pd
+
+    from reviewlens.plans import requests
+
+    got = {r.conv_id: r for r in requests.conversation_batch_requests(spark, small).collect()}
+    conv = pd.read_parquet(f"{small}/conversations.parquet")
+    users = conv[conv.role == "user"]
+    assert set(got) == set(users.conv_id)
+    for cid, g in users.groupby("conv_id"):
+        r = got[cid]
+        if len(g) > 100:
+            assert (r.status, r.reject_reason) == (422, "too_many")
+        elif r.status == 200:
+            assert r.n_turns == len(g)
+            assert g.text.notna().all()
+        else:
+            assert r.reject_reason == "blank_member"
+            assert r.n_turns is None and r.mean_score is None
