@@ -127,7 +127,12 @@ def sentiment(text: str | Column, spec: ModelSpec) -> Column:
     spec.require_kind("lexicon")
     t = col_of(text)
     z = logit(tokens(t), spec)
-    return F.when(t.isNotNull(), F.struct(label_of(z, spec).alias("label"), score_of(z, spec).alias("score")))
+    # The logit is bound to a lambda variable, so label and score read one
+    # evaluation of it instead of each expanding the whole expression.
+    both = F.transform(
+        F.array(z), lambda v: F.struct(label_of(v, spec).alias("label"), score_of(v, spec).alias("score"))
+    )
+    return F.when(t.isNotNull(), F.get(both, 0))
 
 
 # ---- Python form, for the vectorised UDF backend ---------------------------------

@@ -342,11 +342,11 @@ def text_score_cache(spark: SparkSession, root: str) -> DataFrame:
     counts = reviews.unionByName(request_texts).groupBy("text").agg(
         F.sum("r").cast("bigint").alias("n_reviews"), F.sum("q").cast("bigint").alias("n_requests")
     )
-    s = L.sentiment("text", spec)
-    return counts.select(
+    scored = S.score_table(counts, spec, "text", "_raw_label", "score")
+    return scored.select(
         "text",
-        normalize_label(s["label"]).alias("label"),
-        s["score"].alias("score"),
+        normalize_label(F.col("_raw_label")).alias("label"),
+        "score",
         "n_reviews",
         "n_requests",
         F.lit(spec.model_id).alias("model_id"),
