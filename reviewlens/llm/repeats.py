@@ -42,10 +42,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GRAM = 32
-MAX_PIECES = 1000
+#: Different pieces of one gram that are sorted as suffixes; beyond, their windows are dealt out one by one.
+MAX_PIECES = 64
 
 #: Bytes whose anchors are sought together.
-STEP = 1 << 20
+STEP = 1 << 15
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -53,7 +54,9 @@ _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 _FACTORS = np.random.default_rng(8).integers(1, 1 << 62, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 
 # A place is (_id, _loc): the document's id, then a hash of its text (31 bits) above the offset (32 bits).
+# A shape holds the number of windows and, above 16 bits, the anchor's offset; WINDOW marks a window on its own.
 # Rows of "shape" 0 or less are settled: so many bytes from the place on are to go.
+WINDOW = 1 << 33
 _PIECES = "bucket long, piece long, _id long, _loc long, shape long"
 _ASKED = "bucket long, _id long, _loc long, shape long"
 _CONTEXTS = "bucket long, _id long, _loc long, shape long, context binary"
@@ -141,15 +144,15 @@ def _pieces(width: int):
     return run
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted batches cut anew, so that no bucket is split."""
+def _whole(batches: Iterator[pa.RecordBatch], key: str = "bucket") -> Iterator[pa.Table]:
+    """Batches sorted by ``key`` cut anew, so that the rows of a key stay together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        bucket = batch.column("bucket").to_numpy()
-        cut = int(np.searchsorted(bucket, bucket[-1]))
-        if cut or (held and held[-1].column("bucket")[-1].as_py() != bucket[0]):
+        keys = batch.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or (held and held[-1].column(key)[-1].as_py() != keys[0]):
             yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
         held.append(batch.slice(cut))
@@ -161,7 +164,7 @@ def _settle(width: int):
     """Equal pieces go but for the first; firsts of grams with several pieces are asked for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_buckets(batches):
+        for table in _whole(batches):
             bucket, piece, ids, loc, shape = (table.column(c).to_numpy() for c in ("bucket", "piece", "_id", "_loc", "shape"))
             done = shape <= 0
             out = [(bucket[done], ids[done], loc[done], shape[done])]
@@ -185,6 +188,23 @@ def _settle(width: int):
     return run
 
 
+def _by_document(rows: DataFrame, values: list[str], to: str) -> DataFrame:
+    """One row for each document: all its offsets, each followed by its ``values``, in one list."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole(batches, "_id"):
+            ids, loc = table.column("_id").to_numpy(), table.column("_loc").to_numpy()
+            high = loc >> 32
+            first = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (high[1:] != high[:-1]))))
+            flat = np.column_stack([loc & 0xFFFFFFFF, *(table.column(v).to_numpy() for v in values)])
+            offsets = pa.array((np.append(first, len(ids)) * flat.shape[1]).astype(np.int32))
+            lists = pa.ListArray.from_arrays(offsets, pa.array(flat.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(high[first]), lists], ["_id", "_hash", to])
+
+    ordered = rows.repartition("_id").sortWithinPartitions("_id", "_loc")
+    return ordered.mapInArrow(run, f"_id long, _hash long, {to} array<long>")
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     out: list[list[int]] = []
     for a, b in sorted(spans):
@@ -206,14 +226,13 @@ def _contexts(width: int):
                 doc, base = doc.as_py(), high.as_py() << 32
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 gone = []
-                for ask in asked.as_py():
-                    at, shape, bucket = ask["at"], ask["shape"], ask["bucket"]
+                for at, shape, bucket in asked.values.to_numpy().reshape(-1, 3).tolist():
                     if shape <= 0:
                         gone.append((at, at - shape))
                     elif shape >> 32:
                         for k in range(at, at + (shape & 0xFFFF)):
-                            window = data[k : k + width]
-                            rows.append((xxhash.xxh3_64_intdigest(window) - (1 << 63), doc, base + k, 1, window))
+                            digest = xxhash.xxh3_128_digest(data[k : k + width])
+                            rows.append((int.from_bytes(digest[:8], "big", signed=True), doc, base + k, WINDOW, digest[8:]))
                     else:
                         rows.append((bucket, doc, base + at, shape, data[at : at + (shape & 0xFFFF) + width - 1]))
                 rows += [(doc ^ a, doc, base + a, a - b, None) for a, b in _merged(gone)]
@@ -258,17 +277,35 @@ def maximal_repeats(lefts: list[bytes], rights: list[bytes], width: int) -> Iter
             yield left, right, own[a : b + 1]
 
 
+def _later_windows(table: pa.Table, width: int) -> list[tuple[int, int, int]]:
+    """Spans of the windows that equal an earlier one; their digests are cut into bucket and context."""
+    bucket, ids, loc = (table.column(c).to_numpy() for c in ("bucket", "_id", "_loc"))
+    if not len(bucket):
+        return []
+    rest = np.frombuffer(b"".join(table.column("context").to_pylist()), np.int64)
+    order = np.lexsort((loc, ids, rest, bucket))
+    bucket, rest, ids, loc = (x[order] for x in (bucket, rest, ids, loc))
+    lead = np.flatnonzero(np.concatenate(([True], (bucket[1:] != bucket[:-1]) | (rest[1:] != rest[:-1]))))
+    head = np.repeat(lead, np.diff(np.append(lead, len(bucket))))
+    later = (ids != ids[head]) | (loc != loc[head])
+    return [(i, s, width) for i, s in zip(ids[later].tolist(), loc[later].tolist())]
+
+
 def _repeats(width: int):
     """The spans that maximal repeats take from all but their first occurrence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_buckets(batches):
+        for table in _whole(batches):
             bucket, ids, loc, shape = (table.column(c).to_numpy() for c in ("bucket", "_id", "_loc", "shape"))
-            context = table.column("context").to_pylist()
             gone = [(ids[k], loc[k], -shape[k]) for k in np.flatnonzero(shape <= 0)]
+            single = shape == WINDOW
+            gone += _later_windows(table.filter(pa.array(single)), width)
+            table = table.filter(pa.array((shape > 0) & ~single))
+            bucket, ids, loc, shape = (table.column(c).to_numpy() for c in ("bucket", "_id", "_loc", "shape"))
+            context = table.column("context").to_pylist()
             starts = np.append(np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))), len(bucket))
             for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                own = [k for k in range(a, b) if shape[k] > 0]
+                own = range(a, b)
                 if len(own) < 2:
                     continue
                 anchor = [int(shape[k] >> 16 & 0xFFFF) for k in own]
@@ -293,24 +330,21 @@ def remove_repeats(docs: DataFrame, width: int = 100, whole_characters: bool = F
     docs = docs.drop("kept", "n_removed", "n_spans")
     keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "_hash": F.expr("xxhash64(coalesce(text, '')) & 2147483647L")})
     placed = keyed.repartition("_id", "_hash")
-    asked = (
+    settled = (
         keyed.select("_id", "_hash", "text")
         .mapInArrow(_pieces(width), _PIECES)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_settle(width), _ASKED)
-        .groupBy("_id", F.expr("shiftright(_loc, 32) AS _hash"))
-        .agg(F.collect_list(F.expr("struct(_loc & 4294967295L AS at, shape, bucket)")).alias("asked"))
     )
-    gone = (
-        placed.join(asked, ["_id", "_hash"])
+    repeated = (
+        placed.join(_by_document(settled, ["shape", "bucket"], "asked"), ["_id", "_hash"])
         .mapInArrow(_contexts(width), _CONTEXTS)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_repeats(width), "_id long, _loc long, n long")
-        .groupBy("_id", F.expr("shiftright(_loc, 32) AS _hash"))
-        .agg(F.collect_list(F.expr("struct(_loc & 4294967295L AS at, n)")).alias("gone"))
     )
+    gone = _by_document(repeated, ["n"], "gone")
     names = docs.columns
     new = T.StructType.fromDDL("kept binary, n_removed long, n_spans long")
 
@@ -319,19 +353,20 @@ def remove_repeats(docs: DataFrame, width: int = 100, whole_characters: bool = F
             kept, removed, spans = [], [], []
             for text, own in zip(batch.column("text"), batch.column("gone")):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                parts, at, n = [], 0, 0
-                for a, b in _merged([(s["at"], s["at"] + s["n"]) for s in own.as_py() or ()]):
+                parts, done, n_spans = [], 0, 0
+                found = own.values.to_numpy().reshape(-1, 2).tolist() if own.is_valid else []
+                for a, b in _merged([(at, at + n) for at, n in found]):
                     if whole_characters:
                         while a < b and data[a] & 0xC0 == 0x80:
                             a += 1
                         while b > a and b < len(data) and data[b] & 0xC0 == 0x80:
                             b -= 1
-                    parts.append(data[at:a])
-                    at, n = b, n + 1
-                parts.append(data[at:])
+                    parts.append(data[done:a])
+                    done, n_spans = b, n_spans + 1
+                parts.append(data[done:])
                 kept.append(b"".join(parts))
                 removed.append(len(data) - len(kept[-1]))
-                spans.append(n)
+                spans.append(n_spans)
             columns = [batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], [*names, *new.names])
 
