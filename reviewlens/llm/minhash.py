@@ -149,16 +149,15 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """node and root for every end of ``links`` (a, b): the least node that links lead to.
 
-    Roots spread by joins; each round also takes over the root of the root, so
-    that long chains need few rounds.
+    Roots spread along the links until none moves.  Links lead to leaders, so few
+    rounds are needed.
     """
     both = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     roots = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("root")), "roots")
     while True:
-        seen = both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
-        nearer = roots.join(seen, F.col("node") == F.col("a"), "left").select("node", F.least("root", "near").alias("next"), "root")
-        jump = roots.select(F.col("node").alias("next"), F.col("root").alias("far"))
-        new = saved(nearer.join(jump, "next").select("node", F.least("next", "far").alias("root"), (F.least("next", "far") != F.col("root")).alias("moved")), "roots")
+        reached = both.join(roots, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "root", F.lit(None).cast("binary").alias("own"))
+        spread = reached.union(roots.select("node", "root", F.col("root").alias("own"))).groupBy("node").agg(F.min("root").alias("root"), F.min("own").alias("own"))
+        new = saved(spread.select("node", "root", (F.col("root") != F.col("own")).alias("moved")), "roots")
         roots = new.select("node", "root")
         if new.where("moved").isEmpty():
             return roots
