@@ -14,12 +14,12 @@ from reviewlens.functions.text import col_of
 
 def parse_object(body: str | Column) -> Column:
     """VARIANT of the body when it is one complete JSON object, else null."""
-    b = col_of(body)
-    v = F.try_parse_json(b)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    # Jackson stops after the first value; a complete object ends in a brace.
-    ends_clean = F.rtrim(b).endswith("}")
-    return F.when(is_object & ends_clean, v)
+    # The parser stops after the first value.  With the body as one of two
+    # members, anything after it breaks the object or adds a third.
+    framed = F.try_parse_json(F.concat(F.lit('{"body":'), col_of(body), F.lit(',"end":1}')))
+    whole = F.size(F.try_variant_get(framed, "$", "map<string,variant>")) == 2
+    v = F.try_variant_get(framed, "$.body", "variant")
+    return F.when(whole & F.try_variant_get(framed, "$.end", "int").isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def field(obj: Column, key: str) -> Column:

@@ -143,13 +143,17 @@ def _result(text: Column, spec: ModelSpec) -> Column:
     The native lexicon backend runs inside the query's projection, with no
     separate model call to time, so its latency share is 0.0.
     """
-    s = L.sentiment(text, spec)
-    return F.struct(
-        text.alias("text"),
-        normalize_label(s["label"]).alias("label"),
-        round_score(s["score"]).alias("score"),
-        F.lit(0.0).alias("latency_ms"),
-    )
+    # The lambda's variable holds the sentiment, so the text is scored once
+    # however often its label and score are used.
+    return F.transform(
+        F.array(L.sentiment(text, spec)),
+        lambda s: F.struct(
+            text.alias("text"),
+            normalize_label(s["label"]).alias("label"),
+            round_score(s["score"]).alias("score"),
+            F.lit(0.0).alias("latency_ms"),
+        ),
+    )[0]
 
 
 def answer_requests(df: DataFrame, spec: ModelSpec, route_col: str = "route", body_col: str = "body") -> DataFrame:
@@ -181,8 +185,8 @@ def answer_requests(df: DataFrame, spec: ModelSpec, route_col: str = "route", bo
     ok = F.col("status") == 200
     return d.withColumns(
         {
-            "count": F.when(batch_ok, F.size("results")).cast("int"),
-            "n_texts": F.when(single_ok, F.lit(1)).when(batch_ok, F.size("results")).otherwise(F.lit(0)).cast("int"),
+            "count": F.when(batch_ok, F.size("texts")).cast("int"),
+            "n_texts": F.when(single_ok, F.lit(1)).when(batch_ok, F.size("texts")).otherwise(F.lit(0)).cast("int"),
             "total_ms": F.when(
                 batch_ok,
                 F.round(F.aggregate("results", F.lit(0.0), lambda acc, x: acc + x["latency_ms"]), 1),
@@ -296,7 +300,7 @@ def error_details() -> Column:
             reason == "too_many",
             one("too_long", F.concat(F.lit(f"List should have at most {MAX_BATCH_TEXTS} items after validation, not "), n)),
         )
-        .when(reason == "blank_member", one("value_error", "Value error, texts list cannot contain empty strings"))
+        .when(reason == "blank_member", one("value_error", "Each text of a batch needs a character other than white space"))
         .when(reason == "unknown_route", one("not_found", "Not Found", loc_field=False))
     )
     return details.cast(_DETAIL_TYPE)

@@ -193,14 +193,14 @@ def failed_loads(loads: DataFrame) -> DataFrame:
     """Each failed load with the first later successful load of the same worker and model.
 
     A window over (worker_id, model_id) ordered by request time takes the
-    least successful time strictly after each row, so no failure is paired
-    with every later attempt.
+    least successful time strictly after each row.  Latest first, the frame
+    only grows, so the work is linear in the attempts of a worker.
     """
     micros = F.unix_micros("requested_at")
     after = (
         Window.partitionBy("worker_id", "model_id")
-        .orderBy(micros)
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(micros.desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     next_ok = F.min(F.when(F.col("loaded"), F.col("requested_at"))).over(after)
     return (

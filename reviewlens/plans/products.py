@@ -283,11 +283,11 @@ def late_arrivals(spark: SparkSession, root: str, threshold_s: int = 86_400) ->
 def redelivered_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Review ids with more than one row, and whether all their rows are equal.
 
-    Rows are compared by a 64-bit hash of every column, in which nulls hash
-    alike; the minimum and maximum hash of a group agree when its rows do.
+    Rows are compared by a 64-bit hash of every column and of where its nulls
+    are; the minimum and maximum hash of a group agree when its rows do.
     """
     reviews = Tables(spark, root).product_reviews
-    h = F.xxhash64(*[F.col(c) for c in reviews.columns])
+    h = F.xxhash64(*[x for c in reviews.columns for x in (F.col(c).isNull(), F.col(c))])
     return (
         reviews.groupBy("review_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.min(h).alias("_lo"), F.max(h).alias("_hi"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.labels import normalize_label
+from reviewlens.functions.time import utc_day
 from reviewlens.models.spec import ModelSpec
 from reviewlens.operators import quality as Q
 from reviewlens.operators import requests as R
@@ -209,7 +210,7 @@ def review_sentiment_windows(
         F.count_if(F.col("label") == NEGATIVE).alias("n_negative"),
         F.avg("sentiment_score").alias("mean_score"),
     )
-    out = daily.select(F.to_date(F.col("w.start")).alias("day"), "product_id", "n_positive", "n_negative", "mean_score")
+    out = daily.select(utc_day(F.col("w.start")).alias("day"), "product_id", "n_positive", "n_negative", "mean_score")
     return _upsert_stream(reviews.sparkSession, out, table, checkpoint, ["day", "product_id"])
 
 
