@@ -45,8 +45,9 @@ GRAM = 32
 #: Different pieces of one gram that are sorted as suffixes; beyond, their windows are dealt out one by one.
 MAX_PIECES = 64
 
-#: Bytes whose anchors are sought together.
-STEP = 1 << 15
+#: Bytes whose anchors are sought together: so few that the arrays stay in the cache
+#: and their memory is used again instead of being asked of the system each time.
+STEP = 1 << 13
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
