@@ -199,4 +199,5 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                     yield pa.RecordBatch.from_pylist(held, arrow)
 
     files = spark.read.schema(StructType.fromDDL(MANIFEST)).parquet(f"{folder}/manifest").select("file")
-    return files.repartition(F.col("file")).mapInArrow(read, schema)
+    # With a stated number of partitions, the short list of names is not gathered into one task.
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, schema)
