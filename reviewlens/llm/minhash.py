@@ -11,12 +11,16 @@ Places are grouped into bands; texts that agree in a band are candidates, and a
 pair is linked if its sets of shingles have a Jaccard similarity of at least the
 threshold.  Equal texts are joined before all of this.
 
-Bands are searched by leaders instead of by pairs: each text is compared with
-one leader of each band that it shares.  The first round takes the same leader
-wherever it can, which joins a group of any size with one comparison for each
-text.  Later rounds draw other leaders, for texts that are still apart from them,
-until a round links nothing new.  The work grows with the texts in a band, not
-with their pairs.
+Bands are searched by leaders before pairs: each text is compared with one leader
+of each band that it shares.  The first round takes the same leader wherever it
+can, which joins a group of any size with one comparison for each text; the next
+draws another for texts that are still apart from it.
+
+An exact pass then settles the bands that still hold several classes.  Of two sets
+that reach the threshold, each has one of the few rarest shingles of the other, so
+only texts of different classes that share such a shingle are compared.  Texts that
+have just a common passage in common share none, and members of one class are not
+paired with each other, so the work does not grow with the square of a group.
 
 Defined cases: words are runs of letters and digits, in lower case; a text with
 fewer than five words has them as its one shingle, and one without words has its
@@ -28,6 +32,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +49,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Words that a worker remembers before it starts afresh.
 MEMO_ENTRIES = 1 << 19
 
+#: Rounds of comparisons with leaders before the exact pass.
+LEADER_TURNS = 2
+
 #: Texts whose signatures are worked out together.
 CHUNK = 500
 
@@ -163,6 +171,48 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _led(rooted: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of texts and the leaders of their bands, where they are in different classes."""
+    text = F.struct("node", "root")
+    leader = F.min(text) if turn == 0 else F.min_by(text, F.struct(F.xxhash64("node", "key", F.lit(turn)), "node"))
+    led = rooted.join(rooted.groupBy("key").agg(leader.alias("leader")), "key").where("root <> leader.root")
+    return led.select(F.least(text, "leader").alias("a"), F.greatest(text, "leader").alias("b")).distinct()
+
+
+def _apart(rooted: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) that may still reach ``threshold``, among texts whose bands hold several classes."""
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
+    unsettled = saved(rooted.join(mixed, "key").select("node", "root").distinct().join(sets, "node"), "unsettled")
+    each = unsettled.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # Shingles of one text only come first in its order and pair with nothing, so they are counted but not kept.
+    times = each.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    shared = each.join(times, "shingle").groupBy("node", "root", "n").agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("by_rarity"))
+    rarest = f"slice(by_rarity, 1, greatest(0, size(by_rarity) - int(ceil({threshold}D * n - 1e-9D)) + 1)).shingle"
+    keys = saved(shared.select("node", "root", "n", F.explode(F.expr(rarest)).alias("shingle")), "rarest")
+    # Of two classes, one at least is not the shingle's largest.
+    largest = (
+        keys.groupBy("shingle", "root")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("classes"))
+        .where("classes > 1")
+        .select("shingle", "largest")
+    )
+    one = keys.join(largest, "shingle").select("shingle", "n", "root", F.struct("node", "root").alias("text"))
+    other = keys.join(largest, "shingle").where("root <> largest").select("shingle", F.col("n").alias("m"), F.col("root").alias("other_root"), F.struct("node", "root").alias("other"))
+    near = one.join(other, "shingle").where(f"root <> other_root AND least(n, m) >= {threshold}D * greatest(n, m) - 1e-9D")
+    return near.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose sets reach ``threshold``: a, b and their classes."""
+    flat = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b"))
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    sizes = flat.join(left, "a").join(right, "b").withColumns({"n": F.expr("size(of_a) + size(of_b)"), "both": F.expr("size(array_intersect(of_a, of_b))")})
+    return saved(sizes.where(f"both >= {threshold}D * (n - both)").select("a", "b", "root_a", "root_b"), "near")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = 20, rows: int = 4) -> DataFrame:
     """doc_id, class_id and n_links for every row of ``docs`` (doc_id, text).
 
@@ -181,25 +231,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, ban
     sets = saved(_shingle_sets(one_each, width).dropDuplicates(["node"]), "shingles")
     members = members.select("key", "node")
 
-    links, roots, turn = None, None, 0
-    while True:
-        leader = F.min("node") if turn == 0 else F.expr(f"min_by(node, struct(xxhash64(node, key, {turn}), node))")
-        led = members.join(members.groupBy("key").agg(leader.alias("leader")), "key").where("node <> leader")
-        pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        if roots is not None:
-            a, b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-            pairs = pairs.join(a, "a", "left").join(b, "b", "left").where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b")
-        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-        shared = pairs.join(left, "a").join(right, "b").select("a", "b", F.expr("size(of_a) + size(of_b) AS n"), F.expr("size(array_intersect(of_a, of_b)) AS both"))
-        new = saved(shared.where(f"both >= {threshold}D * (n - both)").select("a", "b"), "near")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        roots, turn = components(links), turn + 1
-    if links is None:
-        names = signed.groupBy(F.col("node").alias("root")).agg(F.min("doc_id").alias("class_id"))
-        return signed.select("doc_id", F.col("node").alias("root")).join(names, "root").select("doc_id", "class_id", F.lit(0).cast("long").alias("n_links"))
+    roots = members.select("node", F.col("node").alias("root")).distinct()
+    found = []
+    for turn in range(LEADER_TURNS + 1):
+        rooted = members.join(roots, "node")
+        new = _verified(_led(rooted, turn) if turn < LEADER_TURNS else _apart(rooted, sets, threshold), sets, threshold)
+        found.append(new.select("a", "b"))
+        if not new.isEmpty():
+            # Only classes that new links touch can change their root.
+            joined = components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+            roots = saved(roots.join(joined, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")), "classes")
+    links = reduce(DataFrame.union, found)
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
     rooted = signed.select("doc_id", "node").join(roots, "node", "left").join(degree, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
