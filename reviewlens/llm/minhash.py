@@ -18,9 +18,9 @@ draws another for texts that are still apart from it.
 
 An exact pass then settles the bands that still hold several classes.  Of two sets
 that reach the threshold, each has one of the few rarest shingles of the other, so
-only texts of different classes that share such a shingle are compared.  Texts that
-have just a common passage in common share none, and members of one class are not
-paired with each other, so the work does not grow with the square of a group.
+only texts of different classes that share such a shingle are compared, and only if
+enough shingles follow it in both.  That leaves out texts that have just a common
+passage in common, and members of one class are not paired with each other.
 
 Defined cases: words are runs of letters and digits, in lower case; a text with
 fewer than five words has them as its one shingle, and one without words has its
@@ -187,20 +187,26 @@ def _apart(rooted: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     # Shingles of one text only come first in its order and pair with nothing, so they are counted but not kept.
     times = each.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
     shared = each.join(times, "shingle").groupBy("node", "root", "n").agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("by_rarity"))
+    # Each key has the number of shingles from it on, which bounds what its text can share with another.
     rarest = f"slice(by_rarity, 1, greatest(0, size(by_rarity) - int(ceil({threshold}D * n - 1e-9D)) + 1)).shingle"
-    keys = saved(shared.select("node", "root", "n", F.explode(F.expr(rarest)).alias("shingle")), "rarest")
-    # Of two classes, one at least is not the shingle's largest.
+    keys = shared.select(F.struct("node", "root").alias("text"), "n", F.size("by_rarity").alias("n_shared"), F.posexplode(F.expr(rarest)).alias("at", "shingle"))
+    # Of two sets, the smaller shares at least this part of itself.
+    part = 2 * threshold / (1 + threshold)
+    keys = saved(keys.select("shingle", "text", "n", F.expr("n_shared - at AS rest"), F.expr(f"n_shared - at >= {part}D * n - 1e-9D AS early")), "rarest")
+    classes = keys.groupBy("shingle", "text.root").agg(F.count("*").alias("n"), F.max("early").alias("early"))
     largest = (
-        keys.groupBy("shingle", "root")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("classes"))
-        .where("classes > 1")
+        classes.groupBy("shingle")
+        .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes"), F.max("early").alias("early"))
+        .where("classes > 1 AND early")
         .select("shingle", "largest")
     )
-    one = keys.join(largest, "shingle").select("shingle", "n", "root", F.struct("node", "root").alias("text"))
-    other = keys.join(largest, "shingle").where("root <> largest").select("shingle", F.col("n").alias("m"), F.col("root").alias("other_root"), F.struct("node", "root").alias("other"))
-    near = one.join(other, "shingle").where(f"root <> other_root AND least(n, m) >= {threshold}D * greatest(n, m) - 1e-9D")
+    larger = keys.join(largest, "shingle").select("shingle", "text", "n", "rest", F.expr("text.root = largest AS major"))
+    smaller = keys.where("early").join(largest, "shingle").select(
+        "shingle", F.col("text").alias("other"), F.col("n").alias("m"), F.col("rest").alias("other_rest"), F.expr("text.root = largest AS other_major")
+    )
+    fits = f"text.root <> other.root AND m <= n AND least(rest, other_rest) >= {part / 2}D * (n + m) - 1e-9D"
+    # Of two classes, one at least is not the shingle's largest, so that class is never paired with itself.
+    near = larger.join(smaller.where("NOT other_major"), "shingle").where(fits).unionByName(larger.where("NOT major").join(smaller.where("other_major"), "shingle").where(fits))
     return near.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
 
 
