@@ -140,7 +140,22 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     # Log-likelihood ratio against chance; by chance alone, one feature in about e^12 reaches the bound.
     surprise = f"toxic * ln(toxic / (toxic + clean) / {base}D) + IF(clean > 0, clean * ln(clean / (toxic + clean) / {1 - base}D), 0)"
     marks = use.where(f"feature <> '' AND toxic > 0 AND toxic / (toxic + clean) > 0.8").withColumn("_surprise", F.expr(surprise)).where("_surprise >= 12")
-    chosen = [r["feature"] for r in marks.orderBy(F.desc("_surprise"), "feature").limit(max_features).collect()]
+    names = [r["feature"] for r in marks.orderBy(F.desc("_surprise"), "feature").select("feature").collect()]
+    number = {f: i for i, f in enumerate(names)}
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = (set(_WORDS.findall(t.as_py().lower())) for t in batch.column("text"))
+            at = [[number[f] for f in set().union(*map(_features, w)) if f in number] for w in words]
+            yield pa.RecordBatch.from_arrays([batch.column("_grade"), pa.array(at, pa.list_(pa.int32()))], ["grade", "at"])
+
+    marked = texts.select("text", "_grade").mapInArrow(held, "grade int, at array<int>").toArrow()
+    at = marked.column("at").combine_chunks()
+    feature, text = at.flatten().to_numpy(), np.repeat(np.arange(len(at)), at.value_lengths().to_numpy())
+    order = np.argsort(feature, kind="stable")
+    by_feature = np.split(text[order], np.searchsorted(feature[order], np.arange(1, len(names)))) if names else []
+    # The limit counts only features that tell, so copies of a long text cannot use it up.
+    chosen = [names[i] for i in _telling(by_feature, marked.column("grade").to_numpy() > 0, max_features)]
     if not chosen:
         return SeverityModel()
     place = {f: i for i, f in enumerate(chosen)}
@@ -165,27 +180,29 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     if grades.max() == 1:
         marked = np.array([r["marked"] for r in rows])
         grades = grades + ((grades == 1) & (marked > np.median(marked[grades == 1])))
-    kept = _telling(x > 0, grades > 0)
-    weights, thresholds = fit_ordinal(x[:, kept], grades)
-    return SeverityModel({chosen[i]: float(w) for i, w in zip(kept, weights) if w > 0}, thresholds.tolist())
+    weights, thresholds = fit_ordinal(x, grades)
+    return SeverityModel({f: float(w) for f, w in zip(chosen, weights) if w > 0}, thresholds.tolist())
 
 
-def _telling(has: np.ndarray, toxic: np.ndarray, enough: int = 2, least: int = 3) -> list[int]:
-    """Features, strongest first, that tell on toxic texts which fewer than ``enough`` earlier ones mark.
+def _telling(by_feature: list[np.ndarray], toxic: np.ndarray, most: int, enough: int = 2, least: int = 3) -> list[int]:
+    """At most ``most`` features, strongest first, that tell on toxic texts which fewer than ``enough`` earlier ones mark.
 
-    Copies of one toxic text make its harmless words look toxic as well; those
-    texts are explained by their true markers before such words get a turn.
+    ``by_feature`` has the texts of each feature, in ascending order.  Copies of one
+    toxic text make its harmless words look toxic as well; those texts are explained
+    by their true markers before such words get a turn.
     """
     marks, kept, seen = np.zeros(len(toxic), int), [], set()
-    for i in range(has.shape[1]):
-        own = has[:, i] & toxic
+    for i, texts in enumerate(by_feature):
         # A word and its first letters often mark the very same texts.
-        if (same := np.packbits(has[:, i]).tobytes()) in seen:
+        if (same := texts.tobytes()) in seen:
             continue
         seen.add(same)
-        if (own & (marks < enough)).sum() >= least:
+        own = texts[toxic[texts]]
+        if (marks[own] < enough).sum() >= least:
             kept.append(i)
-            marks += own
+            marks[own] += 1
+            if len(kept) == most:
+                break
     return kept
 
 

@@ -167,3 +167,15 @@ def test_severity_on_held_out_texts(spark):
     mild, severe = (np.mean([r["severity"] for r in scored if r["doc_id"] < 500 and counts[r["doc_id"] % 5] == n]) for n in (1, 4))
     assert severe > mild + 0.3
     assert toxicity.fit_severity(table.select("doc_id", "text"), table.limit(0)).weights == {}
+
+
+def test_copies_of_a_long_toxic_text_leave_other_markers(spark):
+    # Made-up texts: one long toxic text stands 40 times, and 30 others share the invented marker "vilest".
+    draw = random.Random(4)
+    plain = [f"word{chr(97 + i)}" for i in range(20)]
+    long = " ".join("".join(draw.choices("abcdefghij", k=8)) for _ in range(600))
+    rows = [(long, 1)] * 40 + [(" ".join([*draw.choices(plain, k=30), "vilest"]), 1) for _ in range(30)] + [(" ".join(draw.choices(plain, k=30)), 0) for _ in range(200)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_severity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    scored = toxicity.score_severity(table, model).collect()
+    assert [r["doc_id"] for r in scored if (r["toxicity"] >= 0.5) != bool(r["toxic"])] == []
