@@ -11,6 +11,10 @@ Places are grouped into bands; texts that agree in a band are candidates, and a
 pair is linked if its sets of shingles have a Jaccard similarity of at least the
 threshold.  Equal texts are joined before all of this.
 
+A passage that one text repeats far more often than another lowers their weighted
+similarity, but not that of their sets.  So texts with repeated shingles also have
+the bands of a second signature, in which all weights are 1.
+
 Bands are searched by leaders before pairs: each text is compared with one leader
 of each band that it shares.  The first round takes the same leader wherever it
 can, which joins a group of any size with one comparison for each text; the next
@@ -121,6 +125,19 @@ def band_keys(signed: np.ndarray, bands: int) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _all_bands(shingles: list[np.ndarray], bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all texts' bands end to end, weighted and with all weights 1, and how many each text has."""
+    keys = band_keys(signatures(shingles, bands * rows), bands)
+    sets = [np.unique(s) for s in shingles]
+    again = np.flatnonzero([len(a) < len(b) for a, b in zip(sets, shingles)])
+    plain = keys.copy()
+    if len(again):
+        plain[again] = band_keys(signatures([sets[i] for i in again], bands * rows), bands)
+    # Where both signatures agree in a band, one key is enough.
+    own = np.concatenate((np.ones(keys.shape, bool), plain != keys), axis=1)
+    return np.concatenate((keys, plain), axis=1)[own], own.sum(axis=1)
+
+
 def _banded(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """doc_id, node (a digest of the text) and the keys of its bands."""
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("node binary, bands array<long>")])
@@ -130,10 +147,10 @@ def _banded(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK):
                 part = batch.slice(at, CHUNK)
-                keys = band_keys(signatures([shingle(t.as_py()) for t in part.column("text")], bands * rows), bands)
-                offsets = pa.array(np.arange(0, keys.size + 1, bands, dtype=np.int32))
+                keys, counts = _all_bands([shingle(t.as_py()) for t in part.column("text")], bands, rows)
+                offsets = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("node"), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], schema.names
+                    [part.column("doc_id"), part.column("node"), pa.ListArray.from_arrays(offsets, pa.array(keys))], schema.names
                 )
 
     return docs.mapInArrow(run, schema)

@@ -94,6 +94,16 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert got == dict(enumerate(root))
 
 
+def test_texts_that_repeat_a_line_are_near_duplicates(spark):
+    draw = random.Random(6)
+    rows = []
+    for i in range(20):
+        words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(312)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + words[-12:] * 39))]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = np.arange(1, 101, dtype=np.uint64), np.arange(21, 121, dtype=np.uint64)
     signed = minhash.signatures([minhash._mix(a), minhash._mix(b), np.repeat(minhash._mix(a), 3)], 4000)
