@@ -36,7 +36,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -228,20 +227,19 @@ def _apart(rooted: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose sets reach ``threshold``: a, b and their classes."""
+    """The classes (root_a, root_b) of the pairs whose sets reach ``threshold``."""
     flat = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     sizes = flat.join(left, "a").join(right, "b").withColumns({"n": F.expr("size(of_a) + size(of_b)"), "both": F.expr("size(array_intersect(of_a, of_b))")})
-    return saved(sizes.where(f"both >= {threshold}D * (n - both)").select("a", "b", "root_a", "root_b"), "near")
+    return saved(sizes.where(f"both >= {threshold}D * (n - both)").select("root_a", "root_b").distinct(), "near")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = 20, rows: int = 4) -> DataFrame:
-    """doc_id, class_id and n_links for every row of ``docs`` (doc_id, text).
+    """doc_id and class_id for every row of ``docs`` (doc_id, text).
 
     A class holds the documents that links of at least ``threshold`` join, directly
-    or over others, and is named by its smallest doc_id.  ``n_links`` counts the
-    links found between the document's text and other texts.
+    or over others, and is named by its smallest doc_id.
     """
     keyed = docs.select("doc_id", "text", F.expr("unhex(md5(coalesce(text, ''))) AS node"))
     signed = saved(_banded(keyed, width, bands, rows), "bands")
@@ -255,17 +253,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, ban
     members = members.select("key", "node")
 
     roots = members.select("node", F.col("node").alias("root")).distinct()
-    found = []
     for turn in range(LEADER_TURNS + 1):
         rooted = members.join(roots, "node")
         new = _verified(_led(rooted, turn) if turn < LEADER_TURNS else _apart(rooted, sets, threshold), sets, threshold)
-        found.append(new.select("a", "b"))
         if not new.isEmpty():
             # Only classes that new links touch can change their root.
             joined = components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
             roots = saved(roots.join(joined, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")), "classes")
-    links = reduce(DataFrame.union, found)
-    degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
-    rooted = signed.select("doc_id", "node").join(roots, "node", "left").join(degree, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    rooted = signed.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return rooted.join(names, "root").select("doc_id", "class_id", "n_links")
+    return rooted.join(names, "root").select("doc_id", "class_id")

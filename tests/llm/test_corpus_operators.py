@@ -90,7 +90,9 @@ def test_near_duplicates_match_brute_force(docs, texts):
             for j, b in enumerate(sets):
                 if len(a & b) >= 0.8 * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
-    got = {r["doc_id"]: r["class_id"] for r in minhash.near_duplicates(docs).collect()}
+    found = minhash.near_duplicates(docs)
+    assert found.columns == ["doc_id", "class_id"]
+    got = {r["doc_id"]: r["class_id"] for r in found.collect()}
     assert got == dict(enumerate(root))
 
 
