@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept and returns a table
 with the same columns; the last adds token ids.  Stages are written as Parquet
 and read again, so a failed run resumes from whole tables, and no stage's plan
 carries the ones before it.
+
+Document ids may be null or stand in several rows, so the first stage gives every
+row a ``row_key`` of its own.  It is written with the table, and later stages
+decide by it which rows to drop; the last one leaves it out.
 """
 
 from __future__ import annotations
@@ -22,16 +26,17 @@ from reviewlens.llm.toxicity import fit_severity, score_severity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not."""
+    """Drops documents that are more likely toxic than not, and adds ``row_key``."""
     model = fit_severity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_severity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    keyed = docs.withColumn("row_key", F.monotonically_increasing_id())
+    return score_severity(keyed, model).where("toxicity < 0.5").select(keyed.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every class of near-duplicates."""
-    # Rows without an id name no class, so each of them stays.
-    copies = near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of every class of near-duplicates: that with the smallest id, or any if none has an id."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    copies = near_duplicates(docs.select(place.alias("doc_id"), "text")).where("doc_id <> class_id").select("doc_id.row_key")
+    return docs.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +48,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds the byte-level BPE ids of every text, and whether they decode to it."""
     bpe = ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    coded = decode(encode(docs, bpe), bpe)
+    coded = decode(encode(docs.drop("row_key"), bpe), bpe)
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return coded.withColumn("round_trip", exact).drop("decoded")
 
