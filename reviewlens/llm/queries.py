@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.byte_bpe import ByteBpe, decode, encode
 from reviewlens.llm.decontaminate import find_leaks
+from reviewlens.llm.lexical_search import search
 from reviewlens.llm.minhash import near_duplicates
 from reviewlens.llm.repeats import remove_repeats
 from reviewlens.llm.shared import new_folder
 from reviewlens.llm.sharding import assign_shards
+from reviewlens.llm.substrings import remove_shared_words
 from reviewlens.llm.token_counts import count_tokens
 from reviewlens.llm.toxicity import fit_severity, score_severity
 from reviewlens.llm.warc import read_archives, write_archives
@@ -99,3 +101,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to look for leaks and for material on its subject."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_shared_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all passages of 35 words that stand in several places are cut."""
+    return remove_shared_words(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
