@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.llm.shared import saved
+from reviewlens.llm.shared import saved, whole_groups
 
 #: Words of an anchor: a power of two.
 GRAM = 8
@@ -142,7 +142,7 @@ def _contexts(width: int):
         types = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.binary()]
         for batch in batches:
             rows: list[tuple] = []
-            for doc, key, text, asked in zip(*(batch.column(c) for c in ("doc_key", "text_key", "text", "asked"))):
+            for doc, key, text, asked in zip(*(batch.column(c) for c in ("doc_key", "text_key")), batch.column("row").field("text"), batch.column("asked")):
                 doc, key, data = doc.as_py(), key.as_py(), memoryview(known.of(text.cast(pa.binary()).as_py())).cast("B")
                 for piece in asked.as_py():
                     at, windows = piece["at"], piece["windows"]
@@ -244,27 +244,11 @@ def repeated_runs(pieces: list[np.ndarray], asked: np.ndarray, width: int) -> It
             piece, start, last, at, low, high = (x[left] for x in (piece, start, last, at, low, high))
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches sorted by gram cut anew, so that the rows of a gram stay together."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        grams = batch.column("gram").to_numpy()
-        cut = int(np.searchsorted(grams, grams[-1]))
-        if cut or (held and held[-1].column("gram")[-1].as_py() != grams[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _search(width: int):
     """The spans of words in shards (rows sorted by gram) that also stand elsewhere."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole(batches):
+        for table in whole_groups(batches, "gram"):
             doc, text, at, windows = (table.column(c).to_numpy() for c in ("doc_key", "text_key", "at", "windows"))
             gram, piece = table.column("gram").to_numpy(), table.column("piece").to_numpy()
             single = table.column("words").is_null().to_numpy()
@@ -292,7 +276,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Takes the words of all ``spans`` out of the texts."""
     for batch in batches:
         kept, sizes, removed = [], [], []
-        for text, spans in zip(batch.column("text").cast(pa.binary()), batch.column("spans")):
+        for text, spans in zip(batch.column("row").field("text").cast(pa.binary()), batch.column("spans")):
             words = (text.as_py() or b"").split()
             stay = np.ones(len(words) + 1, np.int64)
             if spans.is_valid:
@@ -318,23 +302,22 @@ def remove_shared_words(docs: DataFrame, width: int = 35) -> DataFrame:
     """
     docs = docs.drop("kept", "n_words", "n_removed")
     # The input's columns travel in one, so none can clash with those made here.
-    placed = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_key"), F.xxhash64("text").alias("text_key"), "text", F.struct("*").alias("row")
-    )
+    placed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_key"), F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
     place = ["doc_key", "text_key"]
     equal = Window.partitionBy("gram", "piece").orderBy(*place, "at")
     elsewhere = F.lag("at").over(equal).isNotNull() | F.lead("at").over(equal).isNotNull()
-    pieces = placed.select(*place, "text").mapInArrow(_pieces(width), _PIECES).withColumns({"lead": F.lag("at").over(equal).isNull() & (F.col("state") < 2), "often": elsewhere | (F.col("state") > 0)})
+    pieces = placed.select(*place, "row.text").mapInArrow(_pieces(width), _PIECES).withColumns({"lead": F.lag("at").over(equal).isNull() & (F.col("state") < 2), "often": elsewhere | (F.col("state") > 0)})
     pieces = saved(pieces.select("gram", *place, "at", "windows", "lead", "often"), "pieces")
     leads = pieces.where("lead")
     shared = leads.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     asked = leads.join(shared, "gram").groupBy(*place).agg(F.collect_list(F.struct("gram", "at", "windows", "often", (F.col("n") > MAX_PIECES).alias("crowded"))).alias("asked"))
+    # Both joins take whole rows, so that they share one shuffle of the documents.
     dealt = placed.repartition(*place)
     searched = (
-        dealt.join(asked, place).select(*place, "text", "asked").mapInArrow(_contexts(width), _CONTEXTS).repartition("gram").sortWithinPartitions("gram").mapInArrow(_search(width), _SPANS)
+        dealt.join(asked, place).select(*place, "row", "asked").mapInArrow(_contexts(width), _CONTEXTS).repartition("gram").sortWithinPartitions("gram").mapInArrow(_search(width), _SPANS)
     )
     known = pieces.where("often").select(*place, "at", (F.col("windows") + width - 1).alias("n"))
     spans = known.unionByName(searched).groupBy(*place).agg(F.collect_list(F.struct("at", "n")).alias("spans"))
     schema = T.StructType([T.StructField("row", docs.select(F.struct("*").alias("row")).schema["row"].dataType), *T.StructType.fromDDL("kept string, n_words long, n_removed long")])
-    cut = dealt.join(spans, place, "left").select("text", "row", "spans").mapInArrow(_cut, schema)
+    cut = dealt.join(spans, place, "left").select(*place, "row", "spans").mapInArrow(_cut, schema)
     return cut.select("row.*", "kept", "n_words", "n_removed")
