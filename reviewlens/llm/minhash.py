@@ -20,11 +20,12 @@ of each band that it shares.  The first round takes the same leader wherever it
 can, which joins a group of any size with one comparison for each text; the next
 draws another for texts that are still apart from it.
 
-An exact pass then settles the bands that still hold several classes.  Of two sets
-that reach the threshold, each has one of the few rarest shingles of the other, so
-only texts of different classes that share such a shingle are compared, and only if
-enough shingles follow it in both.  That leaves out texts that have just a common
-passage in common, and members of one class are not paired with each other.
+An exact pass then settles the bands that still hold several classes.  A band's texts
+come together in one task, or in blocks of bounded size that meet pair by pair, and
+are compared there as matrices of the shingles that they have in common.  What leaves
+a task is one link for each class that it joins to another, never the pairs.  Texts
+of a band's largest class are not compared with each other, and of several bands
+with the same texts only one is looked at.
 
 Defined cases: words are runs of letters and digits, in lower case; a text with
 fewer than five words has them as its one shingle, and one without words has its
@@ -44,19 +45,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.llm.shared import saved
+from reviewlens.llm.shared import saved, whole_groups
 
 _WORDS = re.compile(r"[^\W_]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 #: Words that a worker remembers before it starts afresh.
-MEMO_ENTRIES = 1 << 19
+MEMO_ENTRIES = 1 << 16
 
 #: Rounds of comparisons with leaders before the exact pass.
 LEADER_TURNS = 2
 
 #: Texts whose signatures are worked out together.
-CHUNK = 500
+CHUNK = 200
+
+#: Texts of one band that are compared with each other at once, and shingles that are counted at once.
+BLOCK, COLUMNS = 512, 4096
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -195,35 +199,72 @@ def _led(rooted: DataFrame, turn: int) -> DataFrame:
     return led.select(F.least(text, "leader").alias("a"), F.greatest(text, "leader").alias("b")).distinct()
 
 
+def _units(rooted: DataFrame) -> DataFrame:
+    """Texts of bands that hold several classes, dealt into units of bounded size.
+
+    ``left`` texts of a unit are to be compared with its ``right`` ones.  In a band of
+    more than ``BLOCK`` texts, those outside its largest class are the left ones.
+    """
+    classes = rooted.groupBy("key", "root").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("mark"))
+    bands = classes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("major"), F.sum("n").alias("n"), F.max("n").alias("most"), F.bit_xor("mark").alias("mark")).where("n > most")
+    bands = bands.groupBy("n", "mark").agg(F.min(F.struct("key", "major", "most")).alias("band")).select("band.key", "band.major", "n", F.expr("n - band.most AS others"))
+    right = "transform(sequence(0, int((others - 1) div {b})), i -> struct(i AS i, int(pmod(place, 1 + (n - 1) div {b})) AS j, false AS left, true AS right))"
+    left = "transform(sequence(0, int((n - 1) div {b})), j -> struct(int(pmod(place, 1 + (others - 1) div {b})) AS i, j AS j, true AS left, false AS right))"
+    units = f"CASE WHEN n <= {BLOCK} THEN array(struct(0 AS i, 0 AS j, true AS left, true AS right)) WHEN root = major THEN {right} ELSE concat({right}, {left}) END".format(b=BLOCK)
+    dealt = rooted.join(bands, "key").withColumn("place", F.xxhash64("node", F.lit(0))).withColumn("at", F.explode(F.expr(units)))
+    return dealt.select(F.xxhash64("key", "at.i", "at.j").alias("unit"), "node", "root", "at.left", "at.right")
+
+
+def near_classes(sets: list[np.ndarray], roots: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of texts, one for each class that ``left`` and ``right`` texts of enough similarity join to another."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    shared = common[column]
+    owner, column = owner[shared], (np.cumsum(common) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    left, right = np.flatnonzero(left), np.flatnonzero(right)
+    both = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int(common.sum()), COLUMNS):
+        a, b = np.searchsorted(column, (at, at + COLUMNS))
+        held = np.zeros((len(sets), min(COLUMNS, int(common.sum()) - at)), np.float32)
+        held[owner[a:b], column[a:b] - at] = 1
+        both += held[left] @ held[right].T
+    near = (both >= threshold * (sizes[left][:, None] + sizes[right] - both)) & (roots[left][:, None] != roots[right])
+    a, b = np.nonzero(near)
+    # One pair is enough for two classes, and no more are needed than join all of them.
+    _, first = np.unique(np.stack((roots[left[a]], roots[right[b]])), axis=1, return_index=True)
+    joined, out = {}, []
+    for x, y in zip(left[a[first]].tolist(), right[b[first]].tolist()):
+        ends = []
+        for root in (roots[x], roots[y]):
+            while joined.get(root, root) != root:
+                root = joined[root]
+            ends.append(root)
+        if ends[0] != ends[1]:
+            joined[ends[0]] = ends[1]
+            out.append((x, y))
+    return out
+
+
 def _apart(rooted: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs (a, b) that may still reach ``threshold``, among texts whose bands hold several classes."""
-    mixed = rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
-    unsettled = saved(rooted.join(mixed, "key").select("node", "root").distinct().join(sets, "node"), "unsettled")
-    each = unsettled.select("node", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    # Shingles of one text only come first in its order and pair with nothing, so they are counted but not kept.
-    times = each.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-    shared = each.join(times, "shingle").groupBy("node", "root", "n").agg(F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("by_rarity"))
-    # Each key has the number of shingles from it on, which bounds what its text can share with another.
-    rarest = f"slice(by_rarity, 1, greatest(0, size(by_rarity) - int(ceil({threshold}D * n - 1e-9D)) + 1)).shingle"
-    keys = shared.select(F.struct("node", "root").alias("text"), "n", F.size("by_rarity").alias("n_shared"), F.posexplode(F.expr(rarest)).alias("at", "shingle"))
-    # Of two sets, the smaller shares at least this part of itself.
-    part = 2 * threshold / (1 + threshold)
-    keys = saved(keys.select("shingle", "text", "n", F.expr("n_shared - at AS rest"), F.expr(f"n_shared - at >= {part}D * n - 1e-9D AS early")), "rarest")
-    classes = keys.groupBy("shingle", "text.root").agg(F.count("*").alias("n"), F.max("early").alias("early"))
-    largest = (
-        classes.groupBy("shingle")
-        .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes"), F.max("early").alias("early"))
-        .where("classes > 1 AND early")
-        .select("shingle", "largest")
-    )
-    larger = keys.join(largest, "shingle").select("shingle", "text", "n", "rest", F.expr("text.root = largest AS major"))
-    smaller = keys.where("early").join(largest, "shingle").select(
-        "shingle", F.col("text").alias("other"), F.col("n").alias("m"), F.col("rest").alias("other_rest"), F.expr("text.root = largest AS other_major")
-    )
-    fits = f"text.root <> other.root AND m <= n AND least(rest, other_rest) >= {part / 2}D * (n + m) - 1e-9D"
-    # Of two classes, one at least is not the shingle's largest, so that class is never paired with itself.
-    near = larger.join(smaller.where("NOT other_major"), "shingle").where(fits).unionByName(larger.where("NOT major").join(smaller.where("other_major"), "shingle").where(fits))
-    return near.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
+    """Links (root_a, root_b) between all classes that have near texts in a common band."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "unit"):
+            unit = table.column("unit").to_numpy()
+            edges = [*np.flatnonzero(np.concatenate(([True], unit[1:] != unit[:-1]))).tolist(), len(unit)]
+            names = table.column("root").combine_chunks().dictionary_encode()
+            root, left, right = names.indices.to_numpy(), *(table.column(c).to_numpy() for c in ("left", "right"))
+            held = [s.values.to_numpy() for s in table.column("shingles")]
+            found = [(root[a + x], root[a + y]) for a, b in zip(edges, edges[1:]) for x, y in near_classes(held[a:b], root[a:b], left[a:b], right[a:b], threshold)]
+            if found:
+                yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(ends)) for ends in zip(*found)], ["root_a", "root_b"])
+
+    units = _units(rooted).join(sets, "node").drop("node").repartition("unit").sortWithinPartitions("unit")
+    return saved(units.mapInArrow(run, "root_a binary, root_b binary").distinct(), "near")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -255,7 +296,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, ban
     roots = members.select("node", F.col("node").alias("root")).distinct()
     for turn in range(LEADER_TURNS + 1):
         rooted = members.join(roots, "node")
-        new = _verified(_led(rooted, turn) if turn < LEADER_TURNS else _apart(rooted, sets, threshold), sets, threshold)
+        new = _verified(_led(rooted, turn), sets, threshold) if turn < LEADER_TURNS else _apart(rooted, sets, threshold)
         if not new.isEmpty():
             # Only classes that new links touch can change their root.
             joined = components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("new_root"))

@@ -81,7 +81,10 @@ def test_repeats_match_brute_force(docs, texts, pieces, monkeypatch):
         bytes(row["kept"]).decode()
 
 
-def test_near_duplicates_match_brute_force(docs, texts):
+@pytest.mark.parametrize("block, leaders", [(512, 2), (4, 0)])
+def test_near_duplicates_match_brute_force(docs, texts, block, leaders, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    monkeypatch.setattr(minhash, "LEADER_TURNS", leaders)
     shingle = minhash.Shingler(5)
     sets = [set(shingle(t).tolist()) for t in texts]
     root = list(range(len(sets)))
