@@ -6,7 +6,7 @@ a string the way a ``from_json`` cast to ``string`` would do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import col_of
@@ -14,12 +14,24 @@ from reviewlens.functions.text import col_of
 
 def parse_object(body: str | Column) -> Column:
     """VARIANT of the body when it is one complete JSON object, else null."""
-    # The parser stops after the first value.  With the body as one of two
-    # members, anything after it breaks the object or adds a third.
-    framed = F.try_parse_json(F.concat(F.lit('{"body":'), col_of(body), F.lit(',"end":1}')))
-    whole = F.size(F.try_variant_get(framed, "$", "map<string,variant>")) == 2
+    # The parser stops after the first value.  With the body as one of two members,
+    # anything after it breaks the object or adds a third.  The other member is named
+    # by the body's own digest, which no body can hold.
+    text = col_of(body)
+    digest = F.md5(text.cast("binary"))
+    framed = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"'), digest, F.lit('":1}')))
+    members = F.try_variant_get(framed, "$", "map<string,variant>")
     v = F.try_variant_get(framed, "$.body", "variant")
-    return F.when(whole & F.try_variant_get(framed, "$.end", "int").isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when((F.size(members) == 2) & F.map_contains_key(members, digest) & F.schema_of_variant(v).startswith("OBJECT"), v)
+
+
+def with_values(df: DataFrame, **values: Column) -> DataFrame:
+    """Adds columns that are worked out once, however often later filters and columns use them.
+
+    Spark copies a column's expression into every filter that it moves below it.  It
+    cannot do so with what a generator gives, so the values come out of one.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(v.alias(n) for n, v in values.items())))))
 
 
 def field(obj: Column, key: str) -> Column:

@@ -76,18 +76,25 @@ def member_checks(members: Column) -> tuple[Column, Column]:
     return n_bad_type, n_blank
 
 
+def _with_members(df: DataFrame, body_col: str) -> DataFrame:
+    """Adds ``_members``, the array under key ``texts`` of a JSON object body, else null."""
+    decoded = J.with_values(df, _body=J.parse_object(body_col))
+    return J.with_values(decoded, _members=J.as_variant_array(J.field(F.col("_body"), "texts"))).drop("_body")
+
+
 def validate_batch_size(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Adds ``n_texts``, ``accepted`` and ``reject_reason`` for the 1 to 100 texts rule.
 
     ``texts`` is the array under key ``texts`` of a JSON object body, else null.
     Members are not inspected.
     """
-    arr = J.as_variant_array(J.field(J.parse_object(body_col), "texts"))
-    n = F.size(arr)
+    n = F.when(F.col("_members").isNotNull(), F.size("_members")).cast("int")
     return (
-        df.withColumn("n_texts", F.when(arr.isNotNull(), n).cast("int"))
+        _with_members(df, body_col)
+        .withColumn("n_texts", n)
         .withColumn("reject_reason", batch_size_reason(F.col("n_texts")))
         .withColumn("accepted", F.col("reject_reason").isNull())
+        .drop("_members")
     )
 
 
@@ -98,8 +105,7 @@ def validate_batch_items(df: DataFrame, body_col: str = "body") -> DataFrame:
     a non-string member) wins over ``blank_member``; ``n_bad`` counts every
     offending member of either kind.  An empty array passes this check.
     """
-    arr = J.as_variant_array(J.field(J.parse_object(body_col), "texts"))
-    out = df.withColumn("_members", arr).where(F.col("_members").isNotNull())
+    out = _with_members(df, body_col).where(F.col("_members").isNotNull())
     n_bad_type, n_blank = member_checks(F.col("_members"))
     return (
         out.withColumns({"_n_type": n_bad_type, "_n_blank": n_blank})

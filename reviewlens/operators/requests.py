@@ -17,12 +17,14 @@ order of ``REJECT_REASONS``; a request the model failed on gets 500.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import json as J
 from reviewlens.functions.labels import normalize_label, round_score
-from reviewlens.functions.text import MAX_REQUEST_CHARS, is_member_blank
+from reviewlens.functions.text import MAX_REQUEST_CHARS, is_member_blank, tokens
 from reviewlens.models import lexicon as L
 from reviewlens.models.spec import ModelSpec
 from reviewlens.operators.quality import MAX_BATCH_TEXTS
@@ -66,7 +68,7 @@ def decode_bodies(df: DataFrame, body_col: str = "body") -> DataFrame:
     VARIANT values for validation; ``drop_private`` removes them.
     """
     b = F.col(body_col)
-    out = df.withColumn("_obj", J.parse_object(b)).withColumns(
+    out = J.with_values(df, _obj=J.parse_object(b)).withColumns(
         {
             "_text_v": J.field(F.col("_obj"), "text"),
             "_texts_v": J.field(F.col("_obj"), "texts"),
@@ -137,60 +139,79 @@ def with_reject_reason(df: DataFrame, route_col: str = "route") -> DataFrame:
     )
 
 
-def _result(text: Column, spec: ModelSpec) -> Column:
+#: From a text to ``struct<label, score, error>``; a scorer that fails on a text returns its message.
+Scorer = Callable[[Column], Column]
+
+
+def length_limited(spec: ModelSpec) -> Scorer:
+    """The model without truncation: it fails on texts that do not fit its token limit."""
+
+    def score(text: Column) -> Column:
+        size = F.size(tokens(text))
+        message = F.concat(F.lit("text has "), size.cast("string"), F.lit(f" tokens, limit is {spec.max_tokens}"))
+        return F.when(size > spec.max_tokens, _scored(F.lit(None), F.lit(None), message)).otherwise(never_failing(spec)(text))
+
+    return score
+
+
+def never_failing(spec: ModelSpec) -> Scorer:
+    """The model as the jobs use it: longer texts are cut at its token limit."""
+
+    def score(text: Column) -> Column:
+        # The lambda's variable holds the sentiment, so the text is scored once
+        # however often its label and score are used.
+        return F.transform(F.array(L.sentiment(text, spec)), lambda s: _scored(s["label"], s["score"], F.lit(None)))[0]
+
+    return score
+
+
+def _scored(label: Column, score: Column, error: Column) -> Column:
+    return F.struct(label.cast("string").alias("label"), score.cast("double").alias("score"), error.cast("string").alias("error"))
+
+
+def _result(text: Column, scored: Column) -> Column:
     """Response result of one text: normalized label, four-decimal score.
 
     The native lexicon backend runs inside the query's projection, with no
     separate model call to time, so its latency share is 0.0.
     """
-    # The lambda's variable holds the sentiment, so the text is scored once
-    # however often its label and score are used.
-    return F.transform(
-        F.array(L.sentiment(text, spec)),
-        lambda s: F.struct(
-            text.alias("text"),
-            normalize_label(s["label"]).alias("label"),
-            round_score(s["score"]).alias("score"),
-            F.lit(0.0).alias("latency_ms"),
-        ),
-    )[0]
+    return F.struct(
+        text.alias("text"), normalize_label(scored["label"]).alias("label"), round_score(scored["score"]).alias("score"), F.lit(0.0).alias("latency_ms")
+    )
 
 
-def answer_requests(df: DataFrame, spec: ModelSpec, route_col: str = "route", body_col: str = "body") -> DataFrame:
+def answer_requests(df: DataFrame, spec: ModelSpec, route_col: str = "route", body_col: str = "body", scorer: Scorer | None = None) -> DataFrame:
     """Decodes, validates and scores every request of either route.
 
-    Adds ``status`` (200, 422 or 404 for an unknown route), ``reject_reason``,
-    ``error`` (null: the native backend does not fail per request),
-    ``n_texts``, the single result ``result``, the batch ``results`` and
+    Adds ``status`` (200, 422, 500 or 404 for an unknown route), ``reject_reason``,
+    ``error``, ``n_texts``, the single result ``result``, the batch ``results`` and
     ``count``, ``total_ms``, ``model_id`` and ``version``.  Only valid rows
     reach the model: the text is nulled before scoring on invalid rows.
+
+    A ``scorer`` may fail on a text.  Its request then has status 500 and the message
+    for its first such text in ``error``; no other request is affected.
     """
     spec.require_kind("lexicon")
     d = with_reject_reason(decode_bodies(df, body_col), route_col)
     valid = F.col("reject_reason").isNull()
     r = F.col(route_col)
-    single_ok = valid & (r == SINGLE_ROUTE)
-    batch_ok = valid & (r == BATCH_ROUTE)
-    results = F.transform(F.when(batch_ok, F.col("texts")), lambda t: _result(t, spec))
-    d = d.withColumns(
-        {
-            "status": F.when(valid, F.lit(200))
-            .when(F.col("reject_reason") == "unknown_route", F.lit(404))
-            .otherwise(F.lit(422)),
-            "error": F.lit(None).cast("string"),
-            "result": F.when(single_ok, _result(F.when(single_ok, F.col("text")), spec)),
-            "results": results,
-        }
+    single_ok, batch_ok = valid & (r == SINGLE_ROUTE), valid & (r == BATCH_ROUTE)
+    asked = F.when(single_ok, F.array("text")).when(batch_ok, F.col("texts"))
+    score = scorer or never_failing(spec)
+    d = J.with_values(d, _scored=F.transform(asked, lambda t: F.struct(t.alias("text"), score(t).alias("s"))))
+    error = F.get(F.filter("_scored", lambda x: x["s"]["error"].isNotNull()), F.lit(0))["s"]["error"] if scorer else F.lit(None).cast("string")
+    d = d.withColumn("error", error).withColumn(
+        "status",
+        F.when(F.col("error").isNotNull(), F.lit(500)).when(valid, F.lit(200)).when(F.col("reject_reason") == "unknown_route", F.lit(404)).otherwise(F.lit(422)),
     )
     ok = F.col("status") == 200
+    results = F.transform(F.when(ok, F.col("_scored")), lambda x: _result(x["text"], x["s"]))
+    d = d.withColumns({"result": F.when(r == SINGLE_ROUTE, F.get(results, F.lit(0))), "results": F.when(r == BATCH_ROUTE, results)}).drop("_scored")
     return d.withColumns(
         {
-            "count": F.when(batch_ok, F.size("texts")).cast("int"),
+            "count": F.when(batch_ok & ok, F.size("texts")).cast("int"),
             "n_texts": F.when(single_ok, F.lit(1)).when(batch_ok, F.size("texts")).otherwise(F.lit(0)).cast("int"),
-            "total_ms": F.when(
-                batch_ok,
-                F.round(F.aggregate("results", F.lit(0.0), lambda acc, x: acc + x["latency_ms"]), 1),
-            ),
+            "total_ms": F.when(batch_ok & ok, F.round(F.aggregate("results", F.lit(0.0), lambda acc, x: acc + x["latency_ms"]), 1)),
             "model_id": F.when(ok, F.lit(spec.model_id)),
             "version": F.when(ok, F.lit(spec.version)),
         }

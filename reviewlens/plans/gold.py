@@ -1,10 +1,8 @@
 """Writing Gold: Parquet sink, upsert by review id and incremental loads by ingest time.
 
-Gold is a Parquet folder.  A rerun replaces it whole; an upsert rewrites it
-from its previous content and the new rows after cutting the lineage with a
-reliable checkpoint, so the folder is never read while it is overwritten; an
-incremental run appends only rows ingested after the previous run's mark and
-records its own mark beside Gold.
+A plain Gold folder is replaced whole by each run.  Upserts and incremental loads
+change a table of versioned parts (``reviewlens.sources.versions``), so a run that is
+cut off at any point loses nothing and can simply be repeated.
 """
 
 from __future__ import annotations
@@ -13,13 +11,14 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import has_non_space
 from reviewlens.models.spec import ModelSpec
 from reviewlens.plans.reviews import to_gold
 from reviewlens.plans.tables import Tables
+from reviewlens.sources import versions
 
 log = logging.getLogger(__name__)
 
@@ -40,30 +39,45 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
+def write_gold(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Writes Gold as Parquet, replacing any earlier output of the folder, and returns its rows.
 
-
-def write_gold(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Writes Gold as Parquet, replacing any earlier output of the folder.
-
-    An empty input still writes the schema, so the folder reads back as an
-    empty table with every column.
+    Rows are counted as they are written, without another read.  An empty input still
+    writes the schema, so the folder reads back as an empty table with every column.
     """
-    w = df.write.mode("overwrite")
+    written = Observation()
+    w = df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    return written.get["n"]
+
+
+def write_reviews(
+    spark: SparkSession, reviews: DataFrame, spec: ModelSpec, path: str, run_ts: dt.datetime | str | None = None, text_col: str = "review_text"
+) -> dict[str, int]:
+    """Cleans, scores and writes ``reviews`` as Gold in one pass.
+
+    Returns the rows read (``n_input``), those with a text (``n_after_null``) and those
+    with more than spaces in it (``n_after_blank``), which are the rows written.
+    """
+    counts, text = Observation(), F.col(text_col)
+    read = reviews.observe(
+        counts,
+        F.count(F.lit(1)).alias("n_input"),
+        F.count_if(text.isNotNull()).alias("n_after_null"),
+        F.count_if(text.isNotNull() & has_non_space(text)).alias("n_after_blank"),
+    )
+    to_gold(read, spec, run_ts, text_col).write.mode("overwrite").parquet(path)
+    log.info("wrote %(n_after_blank)d of %(n_input)d reviews", counts.get)
+    return counts.get
 
 
-def count_written(spark: SparkSession, path: str) -> int:
-    """Rows of a written Parquet folder, from the file footers."""
-    return spark.read.parquet(path).count()
+def clean_row_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows before cleaning, after dropping null and after dropping blank text, counted by the job that writes Gold."""
+    t = Tables(spark, root)
+    n = write_reviews(spark, t.product_reviews, t.model(), out or scratch_folder(spark, "gold-counted"), FIXED_RUN_TS)
+    return spark.range(1).select(*(F.lit(n[c]).cast("bigint").alias(c) for c in ("n_input", "n_after_null", "n_after_blank")))
 
 
 def gold_parquet_sink(spark: SparkSession, root: str, out: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
@@ -79,31 +93,6 @@ def gold_parquet_sink(spark: SparkSession, root: str, out: str | None = None, pa
     return spark.read.parquet(out)
 
 
-def merge_by_key(spark: SparkSession, gold_path: str, updates: DataFrame, key: str = "review_id", order_col: str = "ingested_at") -> None:
-    """Upserts ``updates`` into the Gold folder: one row per key, the latest by ``order_col``.
-
-    Rows of one key are reduced with ``max_by``, which aggregates partially
-    on the map side, so a key repeated in a third of the rows still reaches
-    the shuffle as one row per task.  The merged table is checkpointed
-    before the folder is overwritten, because the overwrite deletes the
-    files the merge reads.
-    """
-    current = read_if_exists(spark, gold_path)
-    cols = updates.columns
-    # Ties on the order column keep the newer write: updates rank after Gold.
-    ranked = updates.withColumn("_rank", F.struct(F.col(order_col), F.lit(1)))
-    if current is not None:
-        ranked = current.select(*cols).withColumn("_rank", F.struct(F.col(order_col), F.lit(0))).unionByName(ranked)
-    others = [c for c in cols if c != key]
-    merged = (
-        ranked.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col("_rank")).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
-    merged = merged.checkpoint(eager=True)
-    write_gold(merged, gold_path)
-
-
 def gold_merge_by_review(spark: SparkSession, root: str, out: str | None = None, split_at: str = "2025-10-01") -> DataFrame:
     """Cleaned, scored reviews merged into an empty Gold table in two halves by ingest time."""
     t = Tables(spark, root)
@@ -114,47 +103,37 @@ def gold_merge_by_review(spark: SparkSession, root: str, out: str | None = None,
     for half in (reviews.where(F.col("ingested_at") < cut), reviews.where(F.col("ingested_at") >= cut)):
         gold = to_gold(half, spec, FIXED_RUN_TS)
         lead = ["review_id"] + [c for c in gold.columns if c != "review_id"]
-        merge_by_key(spark, out, gold.select(*lead))
-    return spark.read.parquet(out)
-
-
-def last_mark(spark: SparkSession, marks_path: str) -> dt.datetime | None:
-    """The high-water mark of the latest run, or None before the first run."""
-    marks = read_if_exists(spark, marks_path)
-    if marks is None:
-        return None
-    return marks.agg(F.max("mark")).first()[0]
+        versions.upsert(spark, out, gold.select(*lead), ["review_id"], "ingested_at")
+    return versions.read_table(spark, out)
 
 
 def incremental_run(
     spark: SparkSession,
     reviews: DataFrame,
     spec: ModelSpec,
-    gold_path: str,
-    marks_path: str,
+    path: str,
     mark: dt.datetime | str | None = None,
     run_ts: dt.datetime | str | None = None,
 ) -> None:
-    """Scores reviews ingested after the previous mark and up to ``mark``, appends them to Gold.
+    """Scores reviews ingested after the previous run's mark and up to ``mark``, and adds them to Gold.
 
-    ``mark`` defaults to the latest ingest time of the input.  The mark is
-    recorded after the rows are appended; a run repeated with the same mark
-    selects nothing.
+    ``mark`` defaults to the latest ingest time of the input.  The rows and their mark
+    become part of the table in one step, so a run that was cut off is simply
+    repeated, and a run with a mark that was reached before adds nothing.
     """
-    prev = last_mark(spark, marks_path)
-    if mark is None:
-        mark = reviews.agg(F.max("ingested_at")).first()[0]
-        if mark is None:
-            return
-    hi = F.lit(mark).cast("timestamp")
-    batch = reviews.where(F.col("ingested_at") <= hi)
-    if prev is not None:
-        batch = batch.where(F.col("ingested_at") > F.lit(prev).cast("timestamp"))
-    gold = to_gold(batch, spec, run_ts)
-    gold.write.mode("append").parquet(gold_path)
-    marks = spark.createDataFrame([(str(mark),)], "mark string").select(F.col("mark").cast("timestamp").alias("mark"))
-    marks.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(marks_path)
-    log.info("incremental run from %s up to %s appended to %s", prev, mark, gold_path)
+    old = versions.latest(spark, path)
+    reached = max((int(m) for m in old.parts), default=None)
+    source, up_to = (reviews, F.col("ingested_at")) if mark is None else (spark.range(1), F.lit(mark).cast("timestamp"))
+    new = source.agg(F.max(F.unix_micros(up_to))).first()[0]
+    if new is None or (reached is not None and new <= reached):
+        return
+    batch = reviews.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(new)))
+    if reached is not None:
+        batch = batch.where(F.col("ingested_at") > F.timestamp_micros(F.lit(reached)))
+    gold, folder = to_gold(batch, spec, run_ts), versions.new_part(path)
+    n = write_gold(gold, folder)
+    versions.commit(spark, path, versions.Version(old.step + 1, gold.schema, {**old.parts, str(new): folder}))
+    log.info("incremental run added %d reviews", n)
 
 
 def gold_incremental_by_ingest(
@@ -164,8 +143,18 @@ def gold_incremental_by_ingest(
     t = Tables(spark, root)
     spec = t.model()
     out = out or scratch_folder(spark, "gold-incremental")
-    gold_path, marks_path = f"{out}/gold", f"{out}/marks"
     reviews = t.spread("product_reviews")
     for m in marks:
-        incremental_run(spark, reviews, spec, gold_path, marks_path, m, FIXED_RUN_TS)
-    return spark.read.parquet(gold_path)
+        incremental_run(spark, reviews, spec, out, m, FIXED_RUN_TS)
+    return versions.read_table(spark, out)
+
+
+# Reference SQL of the cleaning counts, over the tables registered as views
+# under their own names; tests compare the job with it.
+
+CLEAN_ROW_COUNT_SQL = """
+SELECT count(*) AS n_input,
+       count(review_text) AS n_after_null,
+       count(*) FILTER (WHERE review_text IS NOT NULL AND length(trim(review_text, ' ')) > 0) AS n_after_blank
+FROM product_reviews
+"""

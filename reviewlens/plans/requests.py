@@ -79,6 +79,15 @@ def request_outcomes(spark: SparkSession, root: str, model_id: str | None = None
     return R.outcomes(_answered(spark, root, model_id=model_id))
 
 
+def failed_request_isolation(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery answered by a model that fails on texts beyond its token limit, with the failure's message."""
+    t = Tables(spark, root)
+    spec = t.model()
+    a = R.answer_requests(t.spread("api_requests"), spec, scorer=R.length_limited(spec))
+    labels = F.transform(F.coalesce("results", F.array("result")), lambda x: x["label"])
+    return a.select("request_id", "route", "status", "reject_reason", "error", F.when(F.col("status") == 200, labels).alias("labels"))
+
+
 def batch_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted batch delivery: number of results and total model time."""
     return (

@@ -150,16 +150,6 @@ def sentiment_struct_udf(spark: SparkSession, root: str, model_id: str | None =
     return t.spread("product_reviews").select("review_id", sentiment("review_text", t.model(model_id)).alias("sentiment"))
 
 
-def clean_row_count(spark: SparkSession, root: str) -> DataFrame:
-    """Rows before cleaning, after dropping null text and after dropping blank text, in one scan."""
-    text = F.col("review_text")
-    return _reviews(spark, root).agg(
-        F.count(F.lit(1)).alias("n_input"),
-        F.count_if(text.isNotNull()).alias("n_after_null"),
-        F.count_if(text.isNotNull() & has_non_space(text)).alias("n_after_blank"),
-    )
-
-
 def multi_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Every cleaned review scored by every lexicon model side by side."""
     t = Tables(spark, root)
@@ -299,15 +289,8 @@ def token_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
     )
 
 
-# Reference SQL of the cleaning counts, over the tables registered as views
-# under their own names; tests compare the job with it.
-
-CLEAN_ROW_COUNT_SQL = """
-SELECT count(*) AS n_input,
-       count(review_text) AS n_after_null,
-       count(*) FILTER (WHERE review_text IS NOT NULL AND length(trim(review_text, ' ')) > 0) AS n_after_blank
-FROM product_reviews
-"""
+# Reference SQL of the null filter, over the tables registered as views under
+# their own names; tests compare the job with it.
 
 DROP_NULL_TEXT_SQL = """
 SELECT review_id, product_id, rating, review_text, lang, submitted_at, ingested_at, source_file

@@ -12,8 +12,8 @@ micro-batch that was cut off is replayed into the same place.
 * De-duplication keeps the seen keys in the checkpointed state store, so a
   re-delivery is dropped however late it comes.
 * Aggregates run in update mode and each micro-batch upserts the changed
-  keys into a Parquet table (``replace_by_key``); a replayed micro-batch
-  writes the same values again, so the table stays exact.
+  keys into a table of versioned parts (``reviewlens.sources.versions``); a
+  replayed micro-batch writes the same values again, so the table stays exact.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from reviewlens.operators import quality as Q
 from reviewlens.operators import requests as R
 from reviewlens.operators import scoring as S
 from reviewlens.operators.gold import gold_projection
-from reviewlens.plans.gold import read_if_exists, write_gold
+from reviewlens.sources.versions import upsert
 
 log = logging.getLogger(__name__)
 
@@ -54,27 +54,13 @@ def _append_parquet(df: DataFrame, sink: str, checkpoint: str, available_now: bo
     return run(w.start(sink)) if available_now else w.start(sink)
 
 
-def replace_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> None:
-    """Upserts ``updates`` into a Parquet table: rows of changed keys are replaced.
-
-    The merged table is checkpointed before the folder is overwritten, since
-    the overwrite removes the files the merge reads.
-    """
-    current = read_if_exists(spark, table)
-    merged = updates
-    if current is not None:
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    merged = merged.select(*updates.columns)
-    write_gold(merged.checkpoint(eager=True), table)
-
-
 def _upsert_stream(
     spark: SparkSession, df: DataFrame, table: str, checkpoint: str, keys: list[str], available_now: bool = True
 ) -> StreamingQuery:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(spark, table, batch, keys)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(spark, table, batch, keys)
 
-    w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return run(w.start()) if available_now else w.start()
 

@@ -16,6 +16,8 @@ def test_only_one_complete_object_is_accepted(spark):
         "{}": True,
         '{"a":4} junk}': False,
         '{"a":4}{"b":1}': False,
+        '{"a":4},"end":1} junk': False,
+        '{"a":4},"end":1}': False,
         '{"a":4},"b":{"c":1}': False,
         '{"a":4': False,
         "[1]": False,

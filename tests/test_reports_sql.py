@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reviewlens.plans import monitoring, products, requests, reviews
+from reviewlens.plans import gold, monitoring, products, requests, reviews
 
 from compare import assert_same_rows, duck
 
@@ -19,7 +19,7 @@ CASES = [
     (products.orphan_product_reviews, products.ORPHAN_PRODUCT_REVIEWS_SQL),
     (products.hot_products_approx, products.HOT_PRODUCTS_SQL),
     (products.duplicate_upload_files, products.DUPLICATE_UPLOAD_FILES_SQL),
-    (reviews.clean_row_count, reviews.CLEAN_ROW_COUNT_SQL),
+    (gold.clean_row_count, gold.CLEAN_ROW_COUNT_SQL),
     (reviews.drop_null_text, reviews.DROP_NULL_TEXT_SQL),
     (requests.request_dedup, requests.REQUEST_DEDUP_SQL),
 ]
