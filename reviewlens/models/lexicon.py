@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import TOKEN_PATTERN, col_of, tokens
+from reviewlens.functions.text import TOKEN_PATTERN, tokens
 from reviewlens.models.spec import ModelSpec
 
 _PY_TOKEN = regex.compile(TOKEN_PATTERN)
@@ -124,15 +124,19 @@ def lexicon_logits(toks: Column, spec: ModelSpec) -> Column:
 
 def sentiment(text: str | Column, spec: ModelSpec) -> Column:
     """``struct<label:string, score:double>`` for a text column; null for null text."""
+    return sentiment_of(tokens(text), spec)
+
+
+def sentiment_of(toks: Column, spec: ModelSpec) -> Column:
+    """``struct<label:string, score:double>`` for a column of tokens; null for null."""
     spec.require_kind("lexicon")
-    t = col_of(text)
-    z = logit(tokens(t), spec)
+    z = logit(toks, spec)
     # The logit is bound to a lambda variable, so label and score read one
     # evaluation of it instead of each expanding the whole expression.
     both = F.transform(
         F.array(z), lambda v: F.struct(label_of(v, spec).alias("label"), score_of(v, spec).alias("score"))
     )
-    return F.when(t.isNotNull(), F.get(both, 0))
+    return F.when(toks.isNotNull(), F.get(both, 0))
 
 
 # ---- Python form, for the vectorised UDF backend ---------------------------------

@@ -13,13 +13,6 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows read from the model catalog.  The catalog lists models,
-# not data, so it stays tiny; a larger table means the wrong table was given.
-MAX_SPECS = 10_000
-
-# Upper bound on lexicon entries inlined into a query plan as a literal map.
-MAX_LEXICON_ENTRIES = 200_000
-
 
 class ModelError(ValueError):
     """The requested model is missing, ambiguous or of the wrong kind."""
@@ -50,13 +43,6 @@ class ModelSpec:
         return self
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ModelError(f"{what} holds more than {limit} rows")
-    return rows
-
-
 def _spec_from_row(row, weights: dict[str, int] | None = None) -> ModelSpec:
     def num(x):
         return None if x is None or x != x else float(x)
@@ -79,16 +65,12 @@ def _spec_from_row(row, weights: dict[str, int] | None = None) -> ModelSpec:
 def list_specs(specs: DataFrame, kind: str | None = None) -> list[ModelSpec]:
     """All specs of the catalog (optionally of one kind), ordered by model_id, without weights."""
     df = specs if kind is None else specs.where(F.col("kind") == kind)
-    rows = _bounded_collect(df, MAX_SPECS, "model_specs")
+    rows = df.collect()
     return sorted((_spec_from_row(r) for r in rows), key=lambda s: s.model_id)
 
 
 def _lexicon_weights(weights: DataFrame, model_id: str) -> dict[str, int]:
-    rows = _bounded_collect(
-        weights.where(F.col("model_id") == model_id).select("token", "weight").distinct(),
-        MAX_LEXICON_ENTRIES,
-        f"lexicon of {model_id}",
-    )
+    rows = weights.where(F.col("model_id") == model_id).select("token", "weight").distinct().collect()
     out: dict[str, int] = {}
     for r in rows:
         if r["token"] in out and out[r["token"]] != r["weight"]:
@@ -109,7 +91,7 @@ def load_spec(specs: DataFrame, weights: DataFrame | None = None, model_id: str
     else:
         df = specs.where(F.col("model_id") == model_id)
         what = f"model {model_id}"
-    rows = _bounded_collect(df, MAX_SPECS, "model_specs")
+    rows = df.collect()
     if len(rows) != 1:
         raise ModelError(f"{what}: expected one catalog row, found {len(rows)}")
     spec = _spec_from_row(rows[0])

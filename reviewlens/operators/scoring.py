@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.json import with_values
 from reviewlens.functions.labels import normalize_label, round_score
 from reviewlens.functions.text import col_of, n_chars, tokens
 from reviewlens.models import lexicon as L
@@ -125,33 +126,31 @@ def sentiment_for_response(df: DataFrame, spec: ModelSpec, text_col: str) -> Dat
     )
 
 
+def with_sentiments(df: DataFrame, specs: list[ModelSpec], text_col: str = "review_text") -> DataFrame:
+    """Adds ``_sentiments``, an array with the label and score of each of ``specs`` in order.
+
+    The text is cut into tokens once for all models.
+    """
+    held = with_values(df, _toks=tokens(text_col))
+    each = F.array(*(L.sentiment_of(F.col("_toks"), s) for s in specs)) if specs else F.array().cast("array<struct<label:string,score:double>>")
+    return with_values(held, _sentiments=each).drop("_toks")
+
+
 def multi_model_scoring(df: DataFrame, specs: list[ModelSpec], text_col: str = "review_text") -> DataFrame:
     """One row per input row and model, with raw and normalized labels.
 
     The models are a short list known on the driver, so each row is scored
-    by every model in one projection and then exploded: no join is needed.
+    by every model where it lies and then exploded: no join is needed.
     """
-    per_model = []
-    for spec in specs:
-        s = L.sentiment(text_col, spec)
-        per_model.append(
-            F.struct(
-                F.lit(spec.model_id).alias("model_id"),
-                F.lit(spec.version).alias("version"),
-                s["label"].alias("raw_label"),
-                s["score"].alias("score"),
-            )
-        )
-    return (
-        df.withColumn("_m", F.explode(F.array(*per_model)))
-        .withColumns(
-            {
-                "model_id": F.col("_m.model_id"),
-                "version": F.col("_m.version"),
-                "raw_label": F.col("_m.raw_label"),
-                "label": normalize_label(F.col("_m.raw_label")),
-                "score": F.col("_m.score"),
-            }
-        )
-        .drop("_m")
-    )
+    named = [F.struct(F.lit(s.model_id).alias("model_id"), F.lit(s.version).alias("version"), F.col("_sentiments")[i].alias("s")) for i, s in enumerate(specs)]
+    each = F.array(*named) if named else F.array().cast("array<struct<model_id:string,version:string,s:struct<label:string,score:double>>>")
+    rows = with_sentiments(df, specs, text_col).withColumn("_m", F.explode(each)).drop("_sentiments")
+    return rows.withColumns(
+        {
+            "model_id": F.col("_m.model_id"),
+            "version": F.col("_m.version"),
+            "raw_label": F.col("_m.s.label"),
+            "label": normalize_label(F.col("_m.s.label")),
+            "score": F.col("_m.s.score"),
+        }
+    ).drop("_m")

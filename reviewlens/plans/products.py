@@ -210,25 +210,23 @@ def top_reviews_per_product(spark: SparkSession, root: str, k: int = 3) -> DataF
 def confidence_histogram(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     """Ten equal confidence bins over [0.5, 1] per lexicon model and raw label.
 
-    Every model scores each row in one projection; the (model, label, bin)
-    triples are then exploded and counted, so the reviews are read once.
+    Reviews are scored where they lie; what is shuffled to count each once are its
+    labels and bins, not its text.
     """
     t = Tables(spark, root)
-    specs = t.lexicon_models()
-    reviews = Q.clean_reviews(t.product_reviews).select("review_id", "review_text").dropDuplicates(["review_id"])
-    width = 0.5 / bins
-    per_model = []
-    for spec in specs:
-        s = L.sentiment("review_text", spec)
-        b = F.least(F.lit(bins - 1), F.floor((s["score"] - F.lit(0.5)) / F.lit(width)).cast("int"))
-        per_model.append(F.struct(F.lit(spec.model_id).alias("model_id"), s["label"].alias("sentiment_label"), b.alias("bin")))
-    if not per_model:
-        return spark.createDataFrame([], "model_id string, sentiment_label string, bin int, lower double, n bigint, share double")
-    counts = (
-        reviews.select(F.explode(F.array(*per_model)).alias("m"))
-        .groupBy("m.model_id", "m.sentiment_label", "m.bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+    specs, width = t.lexicon_models(), 0.5 / bins
+    ids = F.array(*(F.lit(s.model_id) for s in specs)) if specs else F.array().cast("array<string>")
+    found = F.transform(
+        "_sentiments",
+        lambda s, i: F.struct(
+            F.get(ids, i).alias("model_id"),
+            s["label"].alias("sentiment_label"),
+            F.least(F.lit(bins - 1), F.floor((s["score"] - 0.5) / width).cast("int")).alias("bin"),
+        ),
     )
+    scored = S.with_sentiments(Q.clean_reviews(t.spread("product_reviews")).select("review_id", "review_text"), specs)
+    once = scored.select("review_id", found.alias("found")).dropDuplicates(["review_id"])
+    counts = once.select(F.explode("found").alias("m")).groupBy("m.model_id", "m.sentiment_label", "m.bin").agg(F.count(F.lit(1)).alias("n"))
     per_model_total = Window.partitionBy("model_id")
     return counts.select(
         "model_id",
@@ -331,8 +329,8 @@ def text_score_cache(spark: SparkSession, root: str) -> DataFrame:
     reviews = t.product_reviews.where(F.col("review_text").isNotNull()).select(
         F.col("review_text").alias("text"), F.lit(1).alias("r"), F.lit(0).alias("q")
     )
-    answered = R.answer_requests(t.api_requests, spec).where(F.col("status") == 200)
-    request_texts = answered.select(
+    accepted = R.with_reject_reason(R.decode_bodies(t.api_requests)).where(F.col("reject_reason").isNull())
+    request_texts = accepted.select(
         F.explode(
             F.when(F.col("route") == R.SINGLE_ROUTE, F.array(F.col("text"))).otherwise(F.col("texts"))
         ).alias("text"),

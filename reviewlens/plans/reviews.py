@@ -168,9 +168,8 @@ def model_disagreement(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     specs = t.lexicon_models()
     reviews = Q.clean_reviews(t.spread("product_reviews")).select("review_text")
-    labels = {s.model_id: normalize_label(L.sentiment("review_text", s)["label"]) for s in specs}
-    wide = reviews.select(*[v.alias(f"l{i}") for i, v in enumerate(labels.values())])
-    ids = list(labels)
+    ids = [s.model_id for s in specs]
+    wide = S.with_sentiments(reviews, specs).select(*(normalize_label(F.col("_sentiments")[i]["label"]).alias(f"l{i}") for i in range(len(ids))))
     pairs = []
     for i in range(len(ids)):
         for j in range(i + 1, len(ids)):

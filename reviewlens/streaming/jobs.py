@@ -21,7 +21,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +32,7 @@ from reviewlens.operators import quality as Q
 from reviewlens.operators import requests as R
 from reviewlens.operators import scoring as S
 from reviewlens.operators.gold import gold_projection
-from reviewlens.sources.versions import upsert
+from reviewlens.sources.versions import latest, upsert
 
 log = logging.getLogger(__name__)
 
@@ -128,26 +128,59 @@ def request_status_windows(
 # ---- model calls ---------------------------------------------------------------
 
 
+#: Rows whose running maximum one task works out.
+SPAN = 100_000
+
+
+def on_time(rows: DataFrame, time_col: str, order_col: str, delay: str, seen: int | None = None) -> DataFrame:
+    """Rows that are at most ``delay`` behind the greatest time of all rows before them.
+
+    ``order_col`` numbers the rows in the order in which they arrived, and ``seen`` is the
+    greatest time, in microseconds, of what came before these rows.  Spans of rows are
+    reduced to their greatest time first, so only one value per span is put in sequence.
+    """
+    rest = Window.rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumns({"_time": F.unix_micros(time_col), "_span": F.floor(F.col(order_col) / SPAN)})
+    before = F.greatest(F.max("_top").over(rest.orderBy("_span")), F.lit(seen).cast("bigint"))
+    tops = marked.groupBy("_span").agg(F.max("_time").alias("_top")).select("_span", before.alias("_before"))
+    own = marked.withColumn("_own", F.max("_time").over(rest.partitionBy("_span").orderBy(order_col))).join(tops, "_span")
+    behind = F.timestamp_micros(F.greatest("_own", "_before")) - F.expr(f"INTERVAL {delay}") > F.col(time_col)
+    return own.where(~F.coalesce(behind, F.lit(False))).select(*rows.columns)
+
+
 def inference_call_windows(
-    calls: DataFrame, table: str, checkpoint: str, lateness: str = "1 hour", width: str = "10 minutes"
+    calls: DataFrame, table: str, checkpoint: str, order_col: str = "row_no", lateness: str = "1 hour", width: str = "10 minutes"
 ) -> StreamingQuery:
-    """Calls, failures, items and call time per window of call start, model and device."""
-    ok = F.col("status") == "ok"
-    counts = (
-        calls.withWatermark("started_at", lateness)
-        .groupBy(F.window("started_at", width).alias("w"), "model_id", "device")
-        .agg(
-            F.count(F.lit(1)).alias("n_calls"),
-            F.count_if(F.col("status") == "error").alias("n_failed"),
-            F.coalesce(F.sum(F.when(ok, F.col("n_items"))), F.lit(0)).cast("bigint").alias("n_items"),
-            F.sum(F.when(ok, F.col("latency_ms"))).cast("double").alias("total_ms"),
+    """Calls, failures, items and call time per window of call start, model and device.
+
+    A call that started more than ``lateness`` before the latest one ahead of it in
+    ``order_col`` is left out, however the stream is cut into micro-batches.  The greatest
+    start so far and the last micro-batch are kept with the table and change in one step
+    with it, so a micro-batch that is run again adds nothing.
+    """
+    spark, ok, keys = calls.sparkSession, F.col("status") == "ok", ["window_start", "window_end", "model_id", "device"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        notes = latest(spark, table).notes
+        if int(notes.get("batch", -1)) >= batch_id:
+            return
+        seen = int(notes["seen"]) if "seen" in notes else None
+        counts = (
+            on_time(batch, "started_at", order_col, lateness, seen)
+            .groupBy(F.window("started_at", width).alias("w"), "model_id", "device")
+            .agg(
+                F.count(F.lit(1)).alias("n_calls"),
+                F.count_if(F.col("status") == "error").alias("n_failed"),
+                F.coalesce(F.sum(F.when(ok, F.col("n_items"))), F.lit(0)).cast("bigint").alias("n_items"),
+                F.sum(F.when(ok, F.col("latency_ms"))).cast("double").alias("total_ms"),
+            )
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "model_id", "device", "n_calls", "n_failed", "n_items", "total_ms")
         )
-    )
-    out = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "model_id", "device", "n_calls", "n_failed", "n_items", "total_ms",
-    )
-    return _upsert_stream(calls.sparkSession, out, table, checkpoint, ["window_start", "model_id", "device"])
+        top = batch.agg(F.max(F.unix_micros("started_at"))).first()[0]
+        new = {"batch": str(batch_id), **({"seen": str(max(x for x in (seen, top) if x is not None))} if (seen, top) != (None, None) else {})}
+        upsert(spark, table, counts, keys, add=["n_calls", "n_failed", "n_items", "total_ms"], notes=new)
+
+    return run(calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add).trigger(availableNow=True).start())
 
 
 # ---- reviews -------------------------------------------------------------------

@@ -152,3 +152,41 @@ def test_conversation_batches_by_brute_force(spark, small):
         else:
             assert r.reject_reason == "blank_member"
             assert r.n_turns is None and r.mean_score is None
+
+
+def test_models_side_by_side(spark, small):
+    from itertools import combinations
+
+    from reviewlens.plans import products, reviews
+
+    tables = Tables(spark, small)
+    specs = tables.lexicon_models()
+    rows = [r for r in tables.product_reviews.collect() if r.review_text and r.review_text.strip(" ")]
+    scored = {s.model_id: [L.py_label_score(L.py_logit(L.py_tokens(r.review_text), s), s) for r in rows] for s in specs}
+    readable = {"LABEL_0": "NEGATIVE", "LABEL_1": "POSITIVE"}
+    got = sorted((r.model_id, r.review_id, r.raw_label, r.label, round(r.score, 12)) for r in reviews.multi_model_scoring(spark, small).collect())
+    assert got == sorted((m, r.review_id, a, readable.get(a, a), round(b, 12)) for m, own in scored.items() for r, (a, b) in zip(rows, own))
+    for r in reviews.model_disagreement(spark, small).collect():
+        a, b = ([readable.get(x, x) for x, _ in scored[m]] for m in (r.model_a, r.model_b))
+        assert (r.n_rows, r.n_disagree) == (len(rows), sum(x != y for x, y in zip(a, b)))
+    assert reviews.model_disagreement(spark, small).count() == len(list(combinations(specs, 2)))
+    want: dict = {}
+    for model, own in scored.items():
+        for label, score in {r.review_id: x for r, x in zip(rows, own)}.values():
+            key = (model, label, min(9, int((score - 0.5) / 0.05)))
+            want[key] = want.get(key, 0) + 1
+    assert {(r.model_id, r.sentiment_label, r.bin): r.n for r in products.confidence_histogram(spark, small).collect()} == want
+
+
+def test_every_text_is_cached_once(spark, small):
+    from reviewlens.plans import products, requests
+
+    tables = Tables(spark, small)
+    spec = tables.model()
+    texts = [r.review_text for r in tables.product_reviews.collect() if r.review_text is not None]
+    asked = [r.text for r in requests.score_single_requests(spark, small).where("status = 200").collect()]
+    asked += [m.text for r in requests.score_batch_requests(spark, small).where("status = 200").collect() for m in r.results]
+    rows = products.text_score_cache(spark, small).collect()
+    assert {r.text: (r.n_reviews, r.n_requests) for r in rows} == {t: (texts.count(t), asked.count(t)) for t in {*texts, *asked}}
+    assert len(rows) == len({*texts, *asked})
+    assert all(math.isclose(r.score, L.py_label_score(L.py_logit(L.py_tokens(r.text), spec), spec)[1]) for r in rows)
