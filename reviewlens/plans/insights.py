@@ -11,6 +11,7 @@ import math
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -181,6 +182,50 @@ def product_sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
     return worst_days(daily.join(t.products.select("product_id"), "product_id", "left_semi"))
 
 
+# ---- floods of reviews -------------------------------------------------------------
+
+
+def _fullest_period(days: pa.Table) -> pa.Table:
+    """The period of one product that is most flooded; ``days`` are the days on which it has reviews."""
+    days = days.sort_by("day")
+    n, before, upto = (days.column(c).to_numpy().astype(float) for c in ("n", "before", "upto"))
+    held, own = np.concatenate(([0.0], np.cumsum(n))), n.sum()
+
+    def scores(i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score, reviews and expected reviews of the periods from day ``i`` to each day from it on."""
+        inside, expected = held[i + 1 :] - held[i], own * (upto[i:] - before[i])
+        rest = np.where(inside < own, (own - inside) * np.log(np.maximum(own - inside, 1) / np.maximum(own - expected, 1e-300)), 0)
+        return np.where(inside > expected, inside * np.log(inside / expected) + rest, -np.inf), inside, expected
+
+    best = max(scores(i)[0].max() for i in range(len(n)))
+    out = {"product_id": [], "first_day": [], "last_day": [], "n_reviews": [], "n_period": [], "expected": [], "score": []}
+    for i in range(len(n) if best > -np.inf else 0):
+        score, inside, expected = scores(i)
+        near = np.flatnonzero(score >= best - TIE)
+        if len(near):
+            j = int(near[0])
+            row = (days.column("product_id")[i].as_py(), days.column("day")[i].as_py(), days.column("day")[i + j].as_py(), int(own), int(inside[j]), expected[j], score[j])
+            out = {name: [value] for name, value in zip(out, row)}
+            break
+    return pa.table(out, schema=pa.schema([("product_id", pa.string()), ("first_day", pa.date32()), ("last_day", pa.date32()), ("n_reviews", pa.int64()), ("n_period", pa.int64()), ("expected", pa.float64()), ("score", pa.float64())]))
+
+
+def product_review_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog product, the period most flooded with reviews compared with the whole shop.
+
+    Reviews are counted per product and day first, so the periods of a product are
+    compared in one task that holds a number for each of its days.
+    """
+    t = Tables(spark, root)
+    reviews = t.product_reviews.where("submitted_at IS NOT NULL").select("review_id", "product_id", utc_day("submitted_at").alias("day")).dropDuplicates(["review_id"])
+    daily = reviews.groupBy("product_id", "day").agg(F.count("*").alias("n")).join(t.products.select("product_id"), "product_id", "left_semi")
+    shop, up_to = daily.groupBy("day").agg(F.sum("n").alias("all")), Window.orderBy("day")
+    total = F.sum("all").over(Window.partitionBy())
+    shop = shop.withColumns({"upto": F.sum("all").over(up_to) / total, "before": (F.sum("all").over(up_to) - F.col("all")) / total}).drop("all")
+    schema = "product_id string, first_day date, last_day date, n_reviews bigint, n_period bigint, expected double, score double"
+    return daily.join(shop, "day").groupBy("product_id").applyInArrow(_fullest_period, schema)
+
+
 # ---- complaints --------------------------------------------------------------------
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import normalize_label
 from reviewlens.functions.text import tokens
 from reviewlens.functions.time import utc_day
-from reviewlens.models import lexicon as L
 from reviewlens.operators import quality as Q
 from reviewlens.operators import scoring as S
 from reviewlens.plans.tables import Tables

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from reviewlens.models import lexicon as L
 from reviewlens.models.onnx import load_encoder, logits, score_with_encoder
 from reviewlens.models.spec import list_specs
-from reviewlens.plans import insights
+from reviewlens.plans import insights, languages
 from reviewlens.plans.tables import Tables
 
 
@@ -138,3 +139,50 @@ def test_encoder_scores_do_not_depend_on_neighbours(spark, small):
             x = logits([row["review_text"]], model)[0]
             assert math.isclose(row["margin"], x[1] - x[0], abs_tol=1e-6)
             assert row["sentiment_label"] == model.spec.class_labels[int(x[1] > x[0])] and row["sentiment_score"] >= 0.5
+
+
+def test_floods_match_brute_force(spark, told):
+    folder, tables, _ = told
+    known = {r["product_id"] for r in tables.products.collect()}
+    rows = {r["review_id"]: r for r in tables.product_reviews.collect() if r["submitted_at"] and r["product_id"] in known}
+    shop, own = Counter(), {}
+    for r in rows.values():
+        shop[r["submitted_at"].date()] += 1
+        own.setdefault(r["product_id"], Counter())[r["submitted_at"].date()] += 1
+    got = {r["product_id"]: r for r in insights.product_review_bursts(spark, folder).collect()}
+    for product, days in own.items():
+        size, found, order = sum(days.values()), [], sorted(days)
+        if len(order) > 40:
+            continue
+        for i, first in enumerate(order):
+            for last in order[i:]:
+                n = sum(k for d, k in days.items() if first <= d <= last)
+                expected = size * sum(k for d, k in shop.items() if first <= d <= last) / len(rows)
+                if n > expected + 1e-9:
+                    found.append((n * math.log(n / expected) + ((size - n) * math.log((size - n) / (size - expected)) if n < size else 0), first, last, n))
+        if found:
+            top = max(f[0] for f in found)
+            score, *period = next(f for f in found if f[0] >= top - 1e-9)
+            row = got[product]
+            assert [row["first_day"], row["last_day"], row["n_period"]] == period and math.isclose(row["score"], score, abs_tol=1e-8)
+
+
+def test_languages_match_brute_force(spark, small):
+    rows = {r["review_id"]: r for r in Tables(spark, small).product_reviews.collect() if r["review_text"] is not None}
+    runs = {i: Counter(f" {w} "[k : k + 3] for w in L.py_tokens(r["review_text"]) if not any(unicodedata.category(c)[0] == "N" for c in w) for k in range(len(w))) for i, r in rows.items()}
+    held, texts = {}, Counter()
+    for i, r in rows.items():
+        if r["lang"] is not None:
+            texts[r["lang"]] += 1
+            held.setdefault(r["lang"], Counter()).update(runs[i])
+    distinct = len(set().union(*held.values()))
+    got = {r["review_id"]: r for r in languages.review_language_detection(spark, small).collect()}
+    assert set(got) == set(rows)
+    for i, own in runs.items():
+        if not own:
+            assert got[i]["detected_lang"] is got[i]["confidence"] is None
+            continue
+        scores = {c: math.log(texts[c] / sum(texts.values())) + sum(k * math.log((n[g] + 1) / (n.total() + distinct)) for g, k in own.items()) for c, n in held.items()}
+        top = max(scores.values())
+        assert scores[got[i]["detected_lang"]] >= top - 1e-6 and got[i]["lang"] == rows[i]["lang"]
+        assert math.isclose(got[i]["confidence"], 1 / sum(math.exp(s - top) for s in scores.values()), rel_tol=1e-6)
