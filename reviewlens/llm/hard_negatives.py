@@ -28,7 +28,6 @@ other repeated rows are ranked once for each row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
