@@ -32,7 +32,7 @@ from reviewlens.operators import quality as Q
 from reviewlens.operators import requests as R
 from reviewlens.operators import scoring as S
 from reviewlens.operators.gold import gold_projection
-from reviewlens.sources.versions import latest, upsert
+from reviewlens.sources.versions import Version, commit, latest, upsert
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +70,55 @@ def batch_time() -> Column:
     return F.current_timestamp().cast("timestamp_ntz")
 
 
+# ---- late rows -------------------------------------------------------------------
+
+
+#: Rows whose running maximum one task works out.
+SPAN = 100_000
+
+
+def on_time(rows: DataFrame, time_col: str, order_col: str, delay: str, seen: int | None = None) -> DataFrame:
+    """Rows that are at most ``delay`` behind the greatest time of all rows before them.
+
+    ``order_col`` numbers the rows in the order in which they arrived, and ``seen`` is the
+    greatest time, in microseconds, of what came before these rows.  Spans of rows are
+    reduced to their greatest time first, so only one value per span is put in sequence.
+    """
+    rest = Window.rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumns({"_time": F.unix_micros(time_col), "_span": F.floor(F.col(order_col) / SPAN)})
+    before = F.greatest(F.max("_top").over(rest.orderBy("_span")), F.lit(seen).cast("bigint"))
+    tops = marked.groupBy("_span").agg(F.max("_time").alias("_top")).select("_span", before.alias("_before"))
+    own = marked.withColumn("_own", F.max("_time").over(rest.partitionBy("_span").orderBy(order_col))).join(tops, "_span")
+    behind = F.timestamp_micros(F.greatest("_own", "_before")) - F.expr(f"INTERVAL {delay}") > F.col(time_col)
+    return own.where(~F.coalesce(behind, F.lit(False))).select(*rows.columns)
+
+
+def on_time_stream(rows: DataFrame, time_col: str, order_col: str, lateness: str, folder: str, checkpoint: str) -> DataFrame:
+    """The rows of a stream that are ``on_time``, written to ``folder`` and read from there as a stream.
+
+    Which rows are late does not depend on the micro-batches.  One that is run again
+    writes the same rows to the same place.
+    """
+    spark = rows.sparkSession
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        old = latest(spark, folder)
+        if int(old.notes.get("batch", -1)) >= batch_id:
+            return
+        seen = int(old.notes["seen"]) if "seen" in old.notes else None
+        on_time(batch, time_col, order_col, lateness, seen).write.mode("overwrite").parquet(f"{folder}/rows/batch={batch_id}")
+        commit(spark, folder, Version(old.step + 1, batch.schema, notes=_progress(batch, time_col, batch_id, seen)))
+
+    run(rows.writeStream.option("checkpointLocation", f"{checkpoint}/on-time").foreachBatch(keep).trigger(availableNow=True).start())
+    return spark.readStream.schema(rows.schema).parquet(f"{folder}/rows/*")
+
+
+def _progress(batch: DataFrame, time_col: str, batch_id: int, seen: int | None) -> dict[str, str]:
+    """What the next micro-batch has to know: the last one's number and the greatest time so far."""
+    times = [x for x in (seen, batch.agg(F.max(F.unix_micros(time_col))).first()[0]) if x is not None]
+    return {"batch": str(batch_id), **({"seen": str(max(times))} if times else {})}
+
+
 # ---- requests ------------------------------------------------------------------
 
 
@@ -111,10 +160,16 @@ def request_stream_dedup(requests: DataFrame, spec: ModelSpec, sink: str, checkp
 
 
 def request_status_windows(
-    requests: DataFrame, spec: ModelSpec, table: str, checkpoint: str, lateness: str = "1 day", width: str = "5 minutes"
+    requests: DataFrame, spec: ModelSpec, table: str, checkpoint: str, order_col: str = "row_no", lateness: str = "1 day", width: str = "5 minutes"
 ) -> StreamingQuery:
-    """Requests and texts per window of received time, route and status."""
-    distinct = requests.withWatermark("received_at", lateness).dropDuplicates(["request_id", "received_at"])
+    """Requests and texts per window of received time, route and status, each request once.
+
+    A request received more than ``lateness`` before the latest one ahead of it in
+    ``order_col`` is left out.  As any other may still come, the state keeps all request
+    ids and windows; choose the RocksDB state store when they outgrow executor memory.
+    """
+    arrived = on_time_stream(requests, "received_at", order_col, lateness, f"{table}-on-time", checkpoint)
+    distinct = arrived.dropDuplicates(["request_id"])
     answered = R.answer_requests(distinct, spec)
     counts = answered.groupBy(F.window("received_at", width).alias("w"), "route", "status").agg(
         F.count(F.lit(1)).alias("n"), F.sum("n_texts").cast("bigint").alias("n_texts")
@@ -122,32 +177,12 @@ def request_status_windows(
     out = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "route", "status", "n", "n_texts"
     )
-    return _upsert_stream(requests.sparkSession, out, table, checkpoint, ["window_start", "route", "status"])
+    return _upsert_stream(requests.sparkSession, out, table, f"{checkpoint}/windows", ["window_start", "route", "status"])
 
 
 # ---- model calls ---------------------------------------------------------------
 
 
-#: Rows whose running maximum one task works out.
-SPAN = 100_000
-
-
-def on_time(rows: DataFrame, time_col: str, order_col: str, delay: str, seen: int | None = None) -> DataFrame:
-    """Rows that are at most ``delay`` behind the greatest time of all rows before them.
-
-    ``order_col`` numbers the rows in the order in which they arrived, and ``seen`` is the
-    greatest time, in microseconds, of what came before these rows.  Spans of rows are
-    reduced to their greatest time first, so only one value per span is put in sequence.
-    """
-    rest = Window.rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.withColumns({"_time": F.unix_micros(time_col), "_span": F.floor(F.col(order_col) / SPAN)})
-    before = F.greatest(F.max("_top").over(rest.orderBy("_span")), F.lit(seen).cast("bigint"))
-    tops = marked.groupBy("_span").agg(F.max("_time").alias("_top")).select("_span", before.alias("_before"))
-    own = marked.withColumn("_own", F.max("_time").over(rest.partitionBy("_span").orderBy(order_col))).join(tops, "_span")
-    behind = F.timestamp_micros(F.greatest("_own", "_before")) - F.expr(f"INTERVAL {delay}") > F.col(time_col)
-    return own.where(~F.coalesce(behind, F.lit(False))).select(*rows.columns)
-
-
 def inference_call_windows(
     calls: DataFrame, table: str, checkpoint: str, order_col: str = "row_no", lateness: str = "1 hour", width: str = "10 minutes"
 ) -> StreamingQuery:
@@ -176,9 +211,7 @@ def inference_call_windows(
             )
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "model_id", "device", "n_calls", "n_failed", "n_items", "total_ms")
         )
-        top = batch.agg(F.max(F.unix_micros("started_at"))).first()[0]
-        new = {"batch": str(batch_id), **({"seen": str(max(x for x in (seen, top) if x is not None))} if (seen, top) != (None, None) else {})}
-        upsert(spark, table, counts, keys, add=["n_calls", "n_failed", "n_items", "total_ms"], notes=new)
+        upsert(spark, table, counts, keys, add=["n_calls", "n_failed", "n_items", "total_ms"], notes=_progress(batch, "started_at", batch_id, seen))
 
     return run(calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add).trigger(availableNow=True).start())
 
@@ -194,15 +227,9 @@ def review_stream_dedup_to_gold(reviews: DataFrame, spec: ModelSpec, sink: str,
     return _append_parquet(gold.select(*lead), sink, checkpoint)
 
 
-def _scored_once(reviews: DataFrame, spec: ModelSpec, watermark: tuple[str, str] | None = None) -> DataFrame:
-    clean = Q.clean_reviews(reviews).where(F.col("product_id").isNotNull())
-    if watermark is None:
-        first = clean.dropDuplicates(["review_id"])
-    else:
-        col, delay = watermark
-        first = clean.where(F.col(col).isNotNull()).withWatermark(col, delay).dropDuplicates(["review_id", col])
-    scored = S.score_table(first, spec)
-    return scored.withColumn("label", normalize_label(F.col("sentiment_label")))
+def _scored_once(reviews: DataFrame, spec: ModelSpec) -> DataFrame:
+    first = Q.clean_reviews(reviews).where(F.col("product_id").isNotNull()).dropDuplicates(["review_id"])
+    return S.score_table(first, spec).withColumn("label", normalize_label(F.col("sentiment_label")))
 
 
 def product_sentiment_stream(reviews: DataFrame, spec: ModelSpec, table: str, checkpoint: str) -> StreamingQuery:
@@ -220,17 +247,21 @@ def product_sentiment_stream(reviews: DataFrame, spec: ModelSpec, table: str, ch
 
 
 def review_sentiment_windows(
-    reviews: DataFrame, spec: ModelSpec, table: str, checkpoint: str, lateness: str = "90 days"
+    reviews: DataFrame, spec: ModelSpec, table: str, checkpoint: str, order_col: str = "row_no", lateness: str = "90 days"
 ) -> StreamingQuery:
-    """Daily positive and negative counts and mean confidence per product, by time written."""
-    scored = _scored_once(reviews, spec, ("submitted_at", lateness))
+    """Daily positive and negative counts and mean confidence per product, by time written.
+
+    Late reviews are told as in ``request_status_windows``.
+    """
+    arrived = on_time_stream(reviews, "submitted_at", order_col, lateness, f"{table}-on-time", checkpoint)
+    scored = _scored_once(arrived.where(F.col("submitted_at").isNotNull()), spec)
     daily = scored.groupBy(F.window("submitted_at", "1 day").alias("w"), "product_id").agg(
         F.count_if(F.col("label") == POSITIVE).alias("n_positive"),
         F.count_if(F.col("label") == NEGATIVE).alias("n_negative"),
         F.avg("sentiment_score").alias("mean_score"),
     )
     out = daily.select(utc_day(F.col("w.start")).alias("day"), "product_id", "n_positive", "n_negative", "mean_score")
-    return _upsert_stream(reviews.sparkSession, out, table, checkpoint, ["day", "product_id"])
+    return _upsert_stream(reviews.sparkSession, out, table, f"{checkpoint}/windows", ["day", "product_id"])
 
 
 # ---- landed files ----------------------------------------------------------------
