@@ -7,12 +7,13 @@ their order, and the expected severity is the sum of these probabilities.
 Features are a text's lower-case words and their first 4, 5 and 6 letters, so
 an unseen form of a known stem still counts; a feature's value is
 ``log(1 + occurrences)``.  Spark counts them over a bounded sample of labelled
-texts and keeps those that toxic texts use far more than clean ones.  The small
-model that comes of it is fitted on the driver and scores every whole text in
+texts and keeps those that toxic texts use far more than clean ones, as long as
+they mark texts that stronger ones do not; so their number is bounded by that of
+the toxic texts in the sample.  The small model that comes of it is fitted on the driver and scores every whole text in
 the scan's own tasks.
 
 Defined cases: null and empty texts have severity 0; a document labelled twice
-takes its highest grade; null labels are left out; without labels of both kinds
+takes its highest grade, and of several texts under one id the last in order counts; null labels are left out; without labels of both kinds
 nothing is toxic.
 """
 
@@ -29,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.llm.shared import saved
+
 _WORDS = re.compile(r"[^\W\d_]+")
 
 #: Words that a worker remembers before it starts afresh.
@@ -69,13 +72,14 @@ class SeverityModel:
         return score
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 1500, rate: float = 0.05, ridge: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(text: np.ndarray, feature: np.ndarray, value: np.ndarray, width: int, grades: np.ndarray, steps: int = 1500, rate: float = 0.05, ridge: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds of the cumulative-link model, by Adam on the full sample.
 
+    Text number ``text[i]`` has ``value[i]`` of feature ``feature[i]``; what is not listed is 0.
     The first threshold is free; each later one adds an exponential, which keeps them ordered.
     Features are markers of toxicity, so no weight may fall below 0.
     """
-    n, width = x.shape
+    n = len(grades)
     k = int(grades.max())
     p = np.zeros(width + k)
     p[width] = 1.0
@@ -84,7 +88,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 1500, rate: floa
     for step in range(1, steps + 1):
         gaps = np.exp(p[width + 1 :])
         t = p[width] + np.concatenate(([0.0], np.cumsum(gaps)))
-        over = 1 / (1 + np.exp(np.clip(t - (x @ p[:width].astype(x.dtype))[:, None], -50, 50)))
+        over = 1 / (1 + np.exp(np.clip(t - np.bincount(text, value * p[feature], n)[:, None], -50, 50)))
         # P(grade) is the difference of neighbouring cumulative probabilities.
         edge = np.concatenate((np.ones((n, 1)), over, np.zeros((n, 1))), axis=1)
         share = np.maximum(np.take_along_axis(edge, grades[:, None], 1) - np.take_along_axis(edge, grades[:, None] + 1, 1), 1e-9)
@@ -95,14 +99,15 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 1500, rate: floa
         reached[np.arange(n)[grades > 0], grades[grades > 0] - 1] = 1
         pull = (below - reached) * slope / share / n
         by_t = -pull.sum(axis=0)
-        grad = np.concatenate((x.T @ pull.sum(axis=1).astype(x.dtype) + ridge * p[:width], [by_t.sum()], gaps * np.cumsum(by_t[::-1])[::-1][1:]))
+        by_text = pull.sum(axis=1)
+        grad = np.concatenate((np.bincount(feature, value * by_text[text], width) + ridge * p[:width], [by_t.sum()], gaps * np.cumsum(by_t[::-1])[::-1][1:]))
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad * grad
         p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         np.maximum(p[:width], 0, out=p[:width])
     return p[:width], p[width] + np.concatenate(([0.0], np.cumsum(np.exp(p[width + 1 :]))))
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_features: int = 1024) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> SeverityModel:
     """Fits a model on at most ``max_rows`` labelled documents, drawn by a hash of their id.
 
     ``labels`` has doc_id and toxic.  Grades above 1 are taken as they are.  Where
@@ -116,8 +121,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    # The sample is bounded by max_rows pairs of numbers.
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
+    # The sample is bounded by max_rows pairs of numbers.  Its texts are written once, since they are read three times.
+    labelled = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
+    texts = saved(labelled.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("_grade").alias("_grade")), "labelled")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,9 +143,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     if total is None or not total["toxic"] or not total["clean"]:
         return SeverityModel()
     base = total["toxic"] / (total["toxic"] + total["clean"])
-    # Log-likelihood ratio against chance; by chance alone, one feature in about e^12 reaches the bound.
+    # Log-likelihood ratio against chance.  The bound is low, so that two texts can make a marker where labels are few;
+    # on held-out texts, higher bounds missed more toxic ones and spared no more clean ones.
     surprise = f"toxic * ln(toxic / (toxic + clean) / {base}D) + IF(clean > 0, clean * ln(clean / (toxic + clean) / {1 - base}D), 0)"
-    marks = use.where(f"feature <> '' AND toxic > 0 AND toxic / (toxic + clean) > 0.8").withColumn("_surprise", F.expr(surprise)).where("_surprise >= 12")
+    marks = use.where(f"feature <> '' AND toxic > 0 AND toxic / (toxic + clean) > 0.8").withColumn("_surprise", F.expr(surprise)).where("_surprise >= 4")
     names = [r["feature"] for r in marks.orderBy(F.desc("_surprise"), "feature").select("feature").collect()]
     number = {f: i for i, f in enumerate(names)}
 
@@ -154,8 +161,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     feature, text = at.flatten().to_numpy(), np.repeat(np.arange(len(at)), at.value_lengths().to_numpy())
     order = np.argsort(feature, kind="stable")
     by_feature = np.split(text[order], np.searchsorted(feature[order], np.arange(1, len(names)))) if names else []
-    # The limit counts only features that tell, so copies of a long text cannot use it up.
-    chosen = [names[i] for i in _telling(by_feature, marked.column("grade").to_numpy() > 0, max_features)]
+    chosen = [names[i] for i in _telling(by_feature, marked.column("grade").to_numpy() > 0)]
     if not chosen:
         return SeverityModel()
     place = {f: i for i, f in enumerate(chosen)}
@@ -173,19 +179,19 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     rows = texts.select("text", "_grade").mapInArrow(found, "grade int, at array<int>, n array<int>, marked long").collect()
     # In a fixed order, so that sums do not depend on how the rows arrive.
     rows.sort(key=lambda r: (r["grade"], r["marked"], r["at"], r["n"]))
-    x = np.zeros((len(rows), len(chosen)), np.float32)
-    for i, r in enumerate(rows):
-        x[i, r["at"]] = np.log1p(r["n"])
+    at = np.repeat(np.arange(len(rows)), [len(r["at"]) for r in rows])
+    hit = np.array([f for r in rows for f in r["at"]], np.int64)
+    value = np.log1p(np.array([n for r in rows for n in r["n"]], np.float64))
     grades = np.array([r["grade"] for r in rows])
     if grades.max() == 1:
         marked = np.array([r["marked"] for r in rows])
         grades = grades + ((grades == 1) & (marked > np.median(marked[grades == 1])))
-    weights, thresholds = fit_ordinal(x, grades)
+    weights, thresholds = fit_ordinal(at, hit, value, len(chosen), grades)
     return SeverityModel({f: float(w) for f, w in zip(chosen, weights) if w > 0}, thresholds.tolist())
 
 
-def _telling(by_feature: list[np.ndarray], toxic: np.ndarray, most: int, enough: int = 2, least: int = 3) -> list[int]:
-    """At most ``most`` features, strongest first, that tell on toxic texts which fewer than ``enough`` earlier ones mark.
+def _telling(by_feature: list[np.ndarray], toxic: np.ndarray, enough: int = 2, least: int = 2) -> list[int]:
+    """The features, strongest first, that tell on at least ``least`` toxic texts which fewer than ``enough`` earlier ones mark.
 
     ``by_feature`` has the texts of each feature, in ascending order.  Copies of one
     toxic text make its harmless words look toxic as well; those texts are explained
@@ -201,8 +207,6 @@ def _telling(by_feature: list[np.ndarray], toxic: np.ndarray, most: int, enough:
         if (marks[own] < enough).sum() >= least:
             kept.append(i)
             marks[own] += 1
-            if len(kept) == most:
-                break
     return kept
 
 
