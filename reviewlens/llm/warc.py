@@ -1,8 +1,10 @@
 """A deterministic, sharded WARC writer, and a reader for its archives.
 
-Records are sorted by id over the whole table; each task writes its range as
-gzip members, one for each record, and begins a new file once the current one
-reaches ``roll_bytes`` compressed.  Record headers and digests are made anew
+Records are sorted by id over the whole table and cut into parts of about
+``part_bytes``.  The borders between parts are quantiles of the ids whose hashes
+are least, so they depend on the pages alone and not on how Spark deals them out.
+A part is written as gzip members, one for each record, and goes on in a new file
+once the current one reaches ``roll_bytes`` compressed.  Record headers and digests are made anew
 from the payloads, with one fixed date, so the same table always gives the same
 bytes.
 
@@ -16,7 +18,7 @@ The manifest is a table that Spark commits after all files; readers open only
 the files that it lists, so what lost or repeated tasks leave does no harm.
 
 Defined cases: a null payload is empty; a null url leaves its header out; a
-record without an id is always written in full; repeated ids with equal
+record without an id is always written in full, in a part that its content decides; repeated ids with equal
 payloads give one response and revisits of it.
 """
 
@@ -31,9 +33,10 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -74,12 +77,17 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return member.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + member.flush()
 
 
+def arrow_uri(folder: str) -> str:
+    """The address under which Arrow knows a folder: it writes s3 where Hadoop writes s3a or s3n."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 class _Files:
-    """The files of one task: rolled by size, moved into place when complete."""
+    """The files of one part: rolled by size, moved into place when complete."""
 
-    def __init__(self, folder: str, task: int, roll_bytes: int):
-        self.store, self.root = fs.FileSystem.from_uri(folder)
-        self.task, self.roll_bytes, self.done = task, roll_bytes, []
+    def __init__(self, folder: str, part: int, roll_bytes: int):
+        self.store, self.root = fs.FileSystem.from_uri(arrow_uri(folder))
+        self.part, self.roll_bytes, self.done = part, roll_bytes, []
         self.out = None
 
     def add(self, member: bytes) -> None:
@@ -96,16 +104,34 @@ class _Files:
     def close(self) -> None:
         if self.out is not None:
             self.out.close()
-            name = f"pages-{self.task:06d}-{len(self.done):05d}.warc.gz"
+            name = f"pages-{self.part:06d}-{len(self.done):05d}.warc.gz"
             self.store.move(self.temporary, f"{self.root}/{name}")
             self.done.append({"file": name, "n_records": self.n, "n_bytes": self.size, "sha256": self.hash.hexdigest()})
             self.out = None
 
 
+#: Ids drawn for each part to find its borders.
+DRAWN = 64
+
+
+def part_borders(pages: DataFrame, part_bytes: int) -> np.ndarray:
+    """The first ids of all parts but the first."""
+    n, size = pages.agg(F.count("page_id"), F.sum(F.octet_length("html").cast("long"))).first()
+    parts = 1 + (size or 0) // part_bytes
+    if parts == 1 or not n:
+        return np.empty(0, np.int64)
+    # The same ids for the same pages, in whatever order they are read.
+    share = min(1.0, DRAWN * parts / n)
+    drawn = pages.where(f"page_id IS NOT NULL AND pmod(xxhash64(page_id), 1073741824) < {int(share * (1 << 30))}").select(F.col("page_id").cast("long")).distinct()
+    ids = np.sort(drawn.toArrow().column(0).to_numpy())
+    return np.unique(ids[np.arange(1, parts) * len(ids) // parts]) if len(ids) else ids
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
     roll_bytes: int = 1 << 30,
+    part_bytes: int = 1 << 27,
     min_revisit_bytes: int = 0,
     date: str = "1970-01-01T00:00:00Z",
 ) -> DataFrame:
@@ -125,15 +151,29 @@ def write_archives(
     )
     schema = StructType.fromDDL(MANIFEST)
     arrow = to_arrow_schema(schema)
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = fs.FileSystem.from_uri(arrow_uri(folder))
     store.create_dir(root)
+    borders = part_borders(pages, part_bytes)
+
+    @F.pandas_udf("int")
+    def part_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, ids.to_numpy(), "right"))
+
+    # Pages without an id may be many, so they are spread over all parts.
+    anywhere = F.pmod(F.xxhash64("url", "payload"), F.lit(len(borders) + 1)).cast("int")
+    part = F.when(F.col("page_id").isNull(), anywhere).otherwise(part_of(F.coalesce(F.col("page_id").cast("long"), F.lit(0))))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = _Files(folder, TaskContext.get().partitionId(), roll_bytes)
+        files = None
         page, target = None, {}
         for batch in batches:
-            for page_id, url, payload, sha1, refers_to, kind in zip(*batch.columns):
-                page_id, payload = page_id.as_py(), payload.as_py()
+            for page_id, url, payload, sha1, refers_to, kind, own in zip(*batch.columns):
+                page_id, payload, own = page_id.as_py(), payload.as_py(), own.as_py()
+                if files is None or files.part != own:
+                    if files is not None:
+                        files.close()
+                        yield pa.RecordBatch.from_pylist(files.done, arrow)
+                    files = _Files(folder, own, roll_bytes)
                 if page_id != page:
                     page, target = page_id, {}
                 if kind.as_py() == 0:
@@ -143,11 +183,13 @@ def write_archives(
                 files.add(record(page_id, url.as_py(), payload, target.get(key), date))
                 if page_id is not None and len(payload) >= min_revisit_bytes:
                     target.setdefault(key, page_id)
-        files.close()
-        yield pa.RecordBatch.from_pylist(files.done, arrow)
+        if files is not None:
+            files.close()
+            yield pa.RecordBatch.from_pylist(files.done, arrow)
 
     manifest = f"{folder}/manifest"
-    both.repartitionByRange("page_id").sortWithinPartitions("page_id", "kind", "payload").mapInArrow(write, schema).write.parquet(manifest)
+    dealt = both.withColumn("part", part).repartitionByRange(len(borders) + 1, "part")
+    dealt.sortWithinPartitions("part", "page_id", "kind", "payload", "url").mapInArrow(write, schema).write.parquet(manifest)
     return spark.read.schema(schema).parquet(manifest)
 
 
@@ -185,7 +227,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     arrow = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_uri(folder))
         for batch in batches:
             for name in batch.column("file").to_pylist():
                 with store.open_input_stream(f"{root}/{name}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
