@@ -52,14 +52,21 @@ def tiles(item: list[int], doc: list[int], min_match: int) -> list[tuple[int, in
         starts = defaultdict(list)
         for i, h in _rolling(item, taken_item, size):
             starts[h].append(i)
+        # Where the last match of each diagonal ends; starts inside of it would only find its tail again.
+        ends: dict[int, int] = {}
         for j, h in _rolling(doc, taken_doc, size):
             for i in starts.get(h, ()):
+                if j < ends.get(j - i, 0):
+                    continue
                 n = 0
                 while i + n < len(item) and j + n < len(doc) and item[i + n] == doc[j + n] and not taken_item[i + n] and not taken_doc[j + n]:
                     n += 1
+                if n == len(item):
+                    return [(i, j, n)]  # nothing can be longer than the whole item
                 if n >= size:
                     matches.append((-n, i, j))
                     longest = max(longest, n)
+                    ends[j - i] = j + n
         if longest > 2 * size:
             size = longest
             continue
