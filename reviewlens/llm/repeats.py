@@ -329,7 +329,9 @@ def remove_repeats(docs: DataFrame, width: int = 100, whole_characters: bool = F
     that ``kept`` is valid UTF-8.
     """
     docs = docs.drop("kept", "n_removed", "n_spans")
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "_hash": F.expr("xxhash64(coalesce(text, '')) & 2147483647L")})
+    # Other columns are numbered while at work, so that no name clashes with a working column.
+    own = [c if c in ("doc_id", "text") else f"c{i}" for i, c in enumerate(docs.columns)]
+    keyed = docs.toDF(*own).withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "_hash": F.expr("xxhash64(coalesce(text, '')) & 2147483647L")})
     placed = keyed.repartition("_id", "_hash")
     settled = (
         keyed.select("_id", "_hash", "text")
@@ -352,10 +354,10 @@ def remove_repeats(docs: DataFrame, width: int = 100, whole_characters: bool = F
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
-            for text, own in zip(batch.column("text"), batch.column("gone")):
+            for text, cuts in zip(batch.column("text"), batch.column("gone")):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 parts, done, n_spans = [], 0, 0
-                found = own.values.to_numpy().reshape(-1, 2).tolist() if own.is_valid else []
+                found = cuts.values.to_numpy().reshape(-1, 2).tolist() if cuts.is_valid else []
                 for a, b in _merged([(at, at + n) for at, n in found]):
                     if whole_characters:
                         while a < b and data[a] & 0xC0 == 0x80:
@@ -368,7 +370,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, whole_characters: bool = F
                 kept.append(b"".join(parts))
                 removed.append(len(data) - len(kept[-1]))
                 spans.append(n_spans)
-            columns = [batch.column(c) for c in names]
+            columns = [batch.column(c) for c in own]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], [*names, *new.names])
 
     return placed.join(gone, ["_id", "_hash"], "left").mapInArrow(cut, T.StructType([*docs.schema.fields, *new.fields]))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.shared import saved
 
+
 def _draw(*key: str) -> str:
     """SQL for a number in [0, 1) that the key alone decides."""
     return f"pmod(xxhash64({', '.join(key)}), 1048576) / 1048576"
@@ -54,8 +55,11 @@ def assign_shards(rows: DataFrame, id_column: str, links: list[str], shards: int
     ``rows`` should be narrow, since it is rewritten each round.  Stops early
     once no row wants to move.
     """
-    names = [c for c in rows.columns if c not in ("shard", "slot")]
-    rows = rows.select(*names, F.pmod(F.xxhash64(id_column), F.lit(shards)).cast("int").alias("shard"))
+    given = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
+    # Numbered while at work, so that no name clashes with a working column.
+    own = {c: f"c{i}" for i, c in enumerate(given)}
+    names, id_column, links = list(own.values()), own[id_column], [own[c] for c in links]
+    rows = rows.select(*(F.col(f"`{c}`").alias(n) for c, n in own.items())).select(*names, F.pmod(F.xxhash64(id_column), F.lit(shards)).cast("int").alias("shard"))
     current = saved(rows, "shards")
     lead = "CASE " + " ".join(f"WHEN {c} IS NOT NULL THEN xxhash64({c})" for c in links) + f" ELSE xxhash64({id_column}) END" if links else f"xxhash64({id_column})"
     for turn in range(rounds if links else 0):
@@ -88,7 +92,7 @@ def assign_shards(rows: DataFrame, id_column: str, links: list[str], shards: int
         shares = ", ".join(f"{quotas.get((i, j), 0):.6f}D" for i in range(shards) for j in range(shards))
         moved = f"{_draw(lead, str(turn), '1')} < array({shares})[shard * {shards} + _to]"
         current = saved(wishes.select(*names, F.expr(f"CASE WHEN {moved} THEN _to ELSE shard END AS shard")), "shards")
-    return _even(current, ["shard", lead, id_column], shards, names)
+    return _even(current, ["shard", lead, id_column], shards, names).select(*(F.col(n).alias(c) for c, n in own.items()), "shard", "slot")
 
 
 def _even(rows: DataFrame, order: list[str], shards: int, names: list[str]) -> DataFrame:
