@@ -293,21 +293,23 @@ def redelivered_reviews(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: Products that the heavy-hitter sketch tracks; estimates are at most about 1/5000 of all rows too high.
+TRACKED_PRODUCTS = 16_384
+
+
 def hot_products(reviews: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products holding at least ``share`` of all non-null product rows, with counts.
+    """Products holding at least ``share`` of all non-null product rows, with estimated counts.
 
-    One pass: the rows are counted per product with map-side combining, and
-    the total is the sum of those counts, so the input is not read again.
-    The per-product counts are exact, which the allowed error includes.
+    One pass over a table or a stream (in complete mode): each task keeps a sketch
+    of bounded size, and the sketches are merged.  An estimate is never below the
+    count, so no hot product is missed; where fewer products occur than the sketch
+    tracks, estimates are exact.
     """
-    counts = reviews.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("est"))
-    # The total is one row; it is joined to every product by a constant key.
-    total = counts.agg(F.sum("est").cast("bigint").alias("n_total")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .where(F.col("est") >= F.lit(share) * F.col("n_total"))
-        .select("product_id", "est", "n_total")
+    found = reviews.where(F.col("product_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(product_id, {2 * int(1 / share)}, {TRACKED_PRODUCTS})").alias("top"), F.count("*").alias("n_total")
+    )
+    return found.select(F.explode("top").alias("p"), "n_total").select(F.col("p.item").alias("product_id"), F.col("p.count").alias("est"), "n_total").where(
+        F.col("est") >= F.lit(share) * F.col("n_total")
     )
 
 

@@ -122,3 +122,19 @@ def test_words_behind_the_scores(spark, told):
             held.update(kept.keys())
         want += [(spec.model_id, t, w, hits[t], held[t], w * hits[t]) for t, w in spec.weights.items()]
     assert _rows(reviews.lexicon_token_hits(spark, folder).collect()) == _rows(want)
+
+
+def test_hot_products_on_a_stream_and_with_many_products(spark, scratch_dir):
+    # Made-up rows: 60,000 products that occur once, and three that are hot, of which one only just.
+    n = 64_000
+    hot = {"A": 2_000, "B": 1_360, "C": 640}
+    rows = spark.range(n).selectExpr("CASE WHEN id < 2000 THEN 'A' WHEN id < 3360 THEN 'B' WHEN id < 4000 THEN 'C' ELSE 'P' || id END AS product_id")
+    rows = rows.repartition(6).unionByName(spark.sql("SELECT string(NULL) AS product_id"))
+    rows.write.parquet(f"{scratch_dir}/rows")
+    stream = products.hot_products(spark.readStream.schema("product_id string").option("maxFilesPerTrigger", 2).parquet(f"{scratch_dir}/rows"))
+    query = stream.writeStream.format("memory").queryName("hot_products").outputMode("complete").option("checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True).start()
+    query.awaitTermination()
+    for found in (products.hot_products(rows), spark.table("hot_products")):
+        got = {r["product_id"]: r for r in found.collect()}
+        assert got.keys() == hot.keys()
+        assert all(r["n_total"] == n and 0 <= r["est"] - hot[p] <= 0.001 * n for p, r in got.items())
