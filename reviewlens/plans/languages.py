@@ -1,8 +1,10 @@
 """Which language a review is written in, learnt from the reviews that say so.
 
-Each language is known by how often its texts hold each run of three letters.  Texts are
-reduced to counts of these runs before anything is joined, and only runs that a language
-has are looked up: what the others add depends on a text's length alone.
+Each language is known by how often its texts hold each run of three letters.  These
+counts are as few as a language has runs, so they are sent to the texts: the runs of a
+text are looked up where the text is, and only one sum per text and language is kept.
+Only runs that a language has are looked up: what the others add depends on a text's
+length alone.
 """
 
 from __future__ import annotations
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import tokens
 from reviewlens.plans.tables import Tables
 
+#: Counts of runs that are sent to every executor at most; more are joined by a shuffle.
+SENT_COUNTS = 1_000_000
+
 
 def letter_runs(text: str | Column) -> Column:
     """All runs of three characters in the tokens of a text, each token between spaces; tokens with digits are left out."""
     words = F.filter(tokens(text), lambda w: ~w.rlike(r"\p{N}"))
-    return F.flatten(F.transform(words, lambda w: F.transform(F.sequence(F.lit(1), F.length(w)), lambda i: F.substring(F.concat(F.lit(" "), w, F.lit(" ")), i, F.lit(3)))))
+    # Neighbours share a space, so a run has its token's character in the middle.
+    return F.regexp_extract_all(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), F.lit("(?=(.[^ ].))."), 1)
 
 
 def detect_languages(texts: DataFrame) -> DataFrame:
@@ -28,18 +34,24 @@ def detect_languages(texts: DataFrame) -> DataFrame:
     The confidence is the language's share of all languages' likelihoods.  Both are null
     for a text without letters, and for all where no text with a language has any.
     """
-    runs = texts.select("review_id", "lang", F.explode(letter_runs("review_text")).alias("run")).groupBy("review_id", "lang", "run").agg(F.count("*").alias("k"))
-    runs = runs.checkpoint()
-    known = runs.where("lang IS NOT NULL").groupBy("lang", "run").agg(F.sum("k").alias("n"))
+    # Read three times, so written once.
+    texts = texts.checkpoint()
+    named = texts.where("lang IS NOT NULL")
+    known = named.select("lang", F.explode(letter_runs("review_text")).alias("run")).groupBy("lang", "run").agg(F.count("*").alias("n")).checkpoint()
     # One row for each language code that is in use.
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    shares = {r["lang"]: r["count"] for r in texts.where("lang IS NOT NULL").groupBy("lang").count().collect()}
+    learnt = known.groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("runs")).collect()
+    sizes = {r["lang"]: r["n"] for r in learnt}
+    shares = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
     distinct = known.select("run").distinct().count()
     if not distinct:
         return texts.select("review_id", "lang", F.lit(None).cast("string").alias("detected_lang"), F.lit(None).cast("double").alias("confidence"))
-    found = runs.select("review_id", "run", "k").join(known.select("run", F.col("lang").alias("code"), F.log(F.col("n") + 1).alias("weight")), "run")
-    sums = found.groupBy("review_id", "code").agg(F.sum(F.col("k") * F.col("weight")).alias("sum")).groupBy("review_id").agg(F.map_from_entries(F.collect_list(F.struct("code", "sum"))).alias("sums"))
-    lengths = runs.groupBy("review_id").agg(F.sum("k").alias("length"))
+    weights = known.select("run", F.col("lang").alias("code"), F.log(F.col("n") + 1).alias("weight"))
+    if sum(r["runs"] for r in learnt) <= SENT_COUNTS:
+        weights = F.broadcast(weights)
+    runs = texts.select("review_id", letter_runs("review_text").alias("runs")).select("review_id", F.size("runs").alias("length"), F.explode("runs").alias("run"))
+    sums = runs.join(weights, "run", "left").groupBy("review_id", "length", "code").agg(F.sum("weight").alias("sum"))
+    # Runs that no language has come without a code.
+    found = F.collect_list(F.when(F.col("code").isNotNull(), F.struct("code", "sum")))
     total = sum(shares.values())
     scores = F.array(
         *(
@@ -50,7 +62,7 @@ def detect_languages(texts: DataFrame) -> DataFrame:
             for code in sorted(shares)
         )
     )
-    scored = lengths.join(sums, "review_id", "left").select("review_id", scores.alias("scores")).withColumn("best", F.array_max("scores"))
+    scored = sums.groupBy("review_id", "length").agg(F.map_from_entries(found).alias("sums")).select("review_id", scores.alias("scores")).withColumn("best", F.array_max("scores"))
     likelihoods = F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp(s["score"] - F.col("best.score")))
     best = scored.select("review_id", F.col("best.code").alias("detected_lang"), (1 / likelihoods).alias("confidence"))
     return texts.select("review_id", "lang").join(best, "review_id", "left")

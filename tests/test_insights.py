@@ -186,3 +186,15 @@ def test_languages_match_brute_force(spark, small):
         top = max(scores.values())
         assert scores[got[i]["detected_lang"]] >= top - 1e-6 and got[i]["lang"] == rows[i]["lang"]
         assert math.isclose(got[i]["confidence"], 1 / sum(math.exp(s - top) for s in scores.values()), rel_tol=1e-6)
+
+
+def test_letter_runs_are_looked_up_where_the_texts_are(spark, capsys):
+    # Texts made up for the test, one with letters outside of the basic plane.
+    texts = ["The cat, the CAT 4u", "le chat 𐐨𐐩 𐐨 a", "7 !", None]
+    rows = spark.createDataFrame([(i, "en" if i % 2 else "fr", t) for i, t in enumerate(texts)], "review_id long, lang string, review_text string")
+    got = {r["review_id"]: r["runs"] for r in rows.select("review_id", languages.letter_runs("review_text").alias("runs")).collect()}
+    assert got == {0: [" th", "the", "he ", " ca", "cat", "at "] * 2, 1: [" le", "le ", " ch", "cha", "hat", "at ", " 𐐨𐐩", "𐐨𐐩 ", " 𐐨 ", " a "], 2: [], 3: None}
+    languages.detect_languages(rows).explain()
+    # A shuffle by runs would bring all texts' uses of a common one into one task.
+    plan = capsys.readouterr().out
+    assert "run" in plan and "hashpartitioning(run" not in plan and "hashpartitioning(review_id" in plan
