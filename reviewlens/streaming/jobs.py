@@ -19,7 +19,8 @@ micro-batch that was cut off is replayed into the same place.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -272,6 +273,22 @@ def by_extension(path: Column) -> Column:
     return F.when(path.rlike(r"(?i)\.csv$"), F.lit("csv")).when(path.rlike(r"(?i)\.jsonl?$"), F.lit("json"))
 
 
+@contextmanager
+def listing_by_slots(spark: SparkSession) -> Iterator[None]:
+    """Lists folders and files with one task per slot for as long as it lasts.
+
+    Spark starts a task for each of up to 10,000 paths otherwise, and starting it takes
+    longer than looking up a file.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def bronze_stream_to_gold(
     spark: SparkSession,
     landing: str,
@@ -291,15 +308,6 @@ def bronze_stream_to_gold(
     from reviewlens.plans.bronze import csv_reviews, json_reviews
     from reviewlens.plans.reviews import to_gold
 
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing)
-        .select("path", format_of(F.col("path")).alias("format"))
-    )
-
     def score_files(batch: DataFrame, batch_id: int) -> None:
         files = batch.collect()
         parts = []
@@ -317,5 +325,14 @@ def bronze_stream_to_gold(
         rows = to_gold(reviews.select("review_id", "review_text", "product_id", "rating"), spec)
         rows.withColumn("processed_at", batch_time()).write.mode("overwrite").parquet(f"{gold}/batch_id={batch_id}")
 
-    q = listing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score_files).trigger(availableNow=True)
-    return run(q.start())
+    with listing_by_slots(spark):
+        listing = (
+            spark.readStream.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .load(landing)
+            .select("path", format_of(F.col("path")).alias("format"))
+        )
+        q = listing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score_files).trigger(availableNow=True)
+        return run(q.start())
