@@ -47,6 +47,9 @@ def load_encoder(spec: ModelSpec, model_files: DataFrame) -> Encoder:
     return Encoder(spec, files["model.onnx"], files["tokenizer.json"].decode("utf-8"))
 
 
+#: Pairs of tokens that one run of a model compares at most; memory grows with them.
+TOKEN_PAIRS = 2**20
+
 _LOADED: dict[str, tuple[onnxruntime.InferenceSession, Tokenizer]] = {}
 
 
@@ -56,6 +59,8 @@ def _loaded(model: Encoder) -> tuple[onnxruntime.InferenceSession, Tokenizer]:
         options = onnxruntime.SessionOptions()
         # Spark runs one task per core already.
         options.intra_op_num_threads = options.inter_op_num_threads = 1
+        # Memory of the largest run so far, and a plan for each shape, would be kept otherwise.
+        options.enable_cpu_mem_arena = options.enable_mem_pattern = False
         tokenizer = Tokenizer.from_str(model.tokenizer)
         tokenizer.no_padding()
         tokenizer.enable_truncation(model.spec.max_length)
@@ -71,9 +76,10 @@ def logits(texts: list[str], model: Encoder) -> np.ndarray:
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text).ids
         by_length.setdefault(len(ids), []).append((i, ids))
-    for rows in by_length.values():
-        for at in range(0, len(rows), model.spec.batch_size):
-            part = rows[at : at + model.spec.batch_size]
+    for length, rows in by_length.items():
+        size = max(1, min(model.spec.batch_size, TOKEN_PAIRS // max(1, length) ** 2))
+        for at in range(0, len(rows), size):
+            part = rows[at : at + size]
             ids = np.array([r[1] for r in part], np.int64)
             out[[r[0] for r in part]] = session.run(["logits"], {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0]
     return out

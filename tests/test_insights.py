@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from reviewlens.models import lexicon as L
+from reviewlens.models import onnx
 from reviewlens.models.onnx import load_encoder, logits, score_with_encoder
 from reviewlens.models.spec import list_specs
 from reviewlens.plans import insights, languages
@@ -198,3 +200,18 @@ def test_letter_runs_are_looked_up_where_the_texts_are(spark, capsys):
     # A shuffle by runs would bring all texts' uses of a common one into one task.
     plan = capsys.readouterr().out
     assert "run" in plan and "hashpartitioning(run" not in plan and "hashpartitioning(review_id" in plan
+
+
+def test_long_texts_run_in_small_groups(monkeypatch):
+    runs = []
+
+    def run(_, given):
+        runs.append(given["input_ids"].shape)
+        return [given["input_ids"][:, :2]]
+
+    encode = SimpleNamespace(encode=lambda text: SimpleNamespace(ids=[int(text[0])] * len(text)))
+    monkeypatch.setattr(onnx, "_loaded", lambda model: (SimpleNamespace(run=run), encode))
+    spec = SimpleNamespace(class_labels=["a", "b"], batch_size=64)
+    texts = [str(i % 10) * (512 if i % 2 else 16) for i in range(200)]
+    assert logits(texts, SimpleNamespace(spec=spec)).tolist() == [[i % 10] * 2 for i in range(200)]
+    assert max(n * length**2 for n, length in runs) <= onnx.TOKEN_PAIRS and max(runs) == (64, 16)
